@@ -92,27 +92,36 @@ def running_daily_sales(order_detail: DataFrame) -> DataFrame:
     return daily.select("trans_date", "day_sales", F.sum("day_sales").over(w).cast("decimal(28,2)").alias("running_sales"))
 
 
-def department_sales_7day_average(lines: DataFrame) -> DataFrame:
-    """Trailing seven-day average of daily sales per department, missing days as 0.
+def daily_department_calendar(lines: DataFrame) -> DataFrame | None:
+    """Daily sales per department on every calendar day between the first and last sale (0 if none).
 
     The calendar is generated per department from the overall first and last
-    day, left-joined to the daily totals; the window then runs per
-    department over one row per day.
+    day and left-joined to the daily totals. None when there are no lines.
     """
     daily = lines.groupBy("department_name", "trans_date").agg(F.sum("amount").alias("s"))
     bounds = lines.agg(F.min("trans_date").alias("lo"), F.max("trans_date").alias("hi")).first()
     if bounds["lo"] is None:
-        return daily.select(
-            "department_name", "trans_date", F.lit(0).cast(MONEY_SUM).alias("day_sales"), F.lit(0.0).alias("avg_7d")
-        ).where(F.lit(False))
+        return None
     calendar = (
         daily.select("department_name")
         .distinct()
         .withColumn("trans_date", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))))
     )
-    filled = calendar.join(daily, ["department_name", "trans_date"], "left").select(
+    return calendar.join(daily, ["department_name", "trans_date"], "left").select(
         "department_name", "trans_date", F.coalesce(F.col("s"), F.lit(0)).cast(MONEY_SUM).alias("day_sales")
     )
+
+
+def department_sales_7day_average(lines: DataFrame) -> DataFrame:
+    """Trailing seven-day average of daily sales per department, missing days as 0.
+
+    The window runs per department over one row per calendar day.
+    """
+    filled = daily_department_calendar(lines)
+    if filled is None:
+        return lines.select(
+            "department_name", "trans_date", F.lit(0).cast(MONEY_SUM).alias("day_sales"), F.lit(0.0).alias("avg_7d")
+        ).where(F.lit(False))
     w = Window.partitionBy("department_name").orderBy("trans_date").rowsBetween(-6, Window.currentRow)
     return filled.withColumn("avg_7d", (F.sum("day_sales").over(w) / F.lit(7)).cast("double"))
 
