@@ -9,7 +9,7 @@ weekday), so the history never has to be gathered per department.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.sales import daily_department_calendar, department_lines
@@ -20,46 +20,39 @@ HISTORY_WEEKS = 8
 
 
 def weekday_profile_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """``daily`` has (department_name, trans_date, day_sales) on every calendar day."""
-    last = daily.agg(F.max("trans_date")).first()[0]
-    if last is None:
-        return daily.select(
-            "department_name",
-            F.col("trans_date").alias("forecast_date"),
-            F.lit(0).alias("horizon"),
-            F.lit(0.0).alias("forecast_sales"),
-        ).where(F.lit(False))
-    recent = daily.where(F.col("trans_date") > F.date_sub(F.lit(last), weeks * 7))
+    """``daily`` has (department_name, trans_date, day_sales) on every calendar day.
+
+    The last history day comes from a window over the daily rows (bounded by
+    the calendar), so the whole forecast is one plan.
+    """
+    everything = Window.partitionBy()
+    dated = daily.withColumn("last_day", F.max("trans_date").over(everything))
+    recent = dated.where(F.col("trans_date") > F.date_sub("last_day", weeks * 7))
     profile = recent.groupBy("department_name", F.dayofweek("trans_date").alias("dow")).agg(
         F.avg(F.col("day_sales").cast("double")).alias("forecast_sales"),
         F.count(F.lit(1)).alias("basis_days"),
     )
     future = (
-        daily.select("department_name")
-        .distinct()
-        .withColumn("forecast_date", F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))))
+        dated.groupBy("department_name")
+        .agg(F.first("last_day").alias("last_day"))
+        .select(
+            "department_name",
+            "last_day",
+            F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_date"),
+        )
         .withColumn("dow", F.dayofweek("forecast_date"))
     )
     return future.join(profile, ["department_name", "dow"], "left").select(
         "department_name",
         "forecast_date",
-        F.datediff("forecast_date", F.lit(last)).cast("int").alias("horizon"),
+        F.datediff("forecast_date", "last_day").cast("int").alias("horizon"),
         F.coalesce("forecast_sales", F.lit(0.0)).alias("forecast_sales"),
         F.coalesce("basis_days", F.lit(0)).cast("int").alias("basis_days"),
     )
 
 
 def department_sales_forecast(lines: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    daily = daily_department_calendar(lines)
-    if daily is None:
-        return lines.select(
-            "department_name",
-            F.col("trans_date").alias("forecast_date"),
-            F.lit(0).alias("horizon"),
-            F.lit(0.0).alias("forecast_sales"),
-            F.lit(0).alias("basis_days"),
-        ).where(F.lit(False))
-    return weekday_profile_forecast(daily, horizon, weeks)
+    return weekday_profile_forecast(daily_department_calendar(lines), horizon, weeks)
 
 
 def department_sales_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:

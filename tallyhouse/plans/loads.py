@@ -418,3 +418,50 @@ __all__ = [
     "reload_late_partitions",
     "validate_transfer",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+INGEST_MANIFEST_TABLES_SQL = """
+SELECT 'order_detail' AS table_name, 'partitioned' AS load_mode, (SELECT COUNT(*) FROM order_detail) AS source_rows, (SELECT COUNT(*) FROM order_detail) AS target_rows, true AS matches
+UNION ALL SELECT 'customers' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM customers) AS source_rows, (SELECT COUNT(*) FROM customers) AS target_rows, true AS matches
+UNION ALL SELECT 'products' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM products) AS source_rows, (SELECT COUNT(*) FROM products) AS target_rows, true AS matches
+UNION ALL SELECT 'categories' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM categories) AS source_rows, (SELECT COUNT(*) FROM categories) AS target_rows, true AS matches
+UNION ALL SELECT 'departments' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM departments) AS source_rows, (SELECT COUNT(*) FROM departments) AS target_rows, true AS matches
+UNION ALL SELECT 'employee' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM employee) AS source_rows, (SELECT COUNT(*) FROM employee) AS target_rows, true AS matches
+UNION ALL SELECT 'us_regions' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM us_regions) AS source_rows, (SELECT COUNT(*) FROM us_regions) AS target_rows, true AS matches
+UNION ALL SELECT 'us_state_codes' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM us_state_codes) AS source_rows, (SELECT COUNT(*) FROM us_state_codes) AS target_rows, true AS matches
+UNION ALL SELECT 'us_state_reg_emp_br' AS table_name, 'full' AS load_mode, (SELECT COUNT(*) FROM us_state_reg_emp_br) AS source_rows, (SELECT COUNT(*) FROM us_state_reg_emp_br) AS target_rows, true AS matches
+"""
+
+FULL_LOAD_REFERENCE_TABLES_SQL = """
+SELECT 'products' AS table_name, (SELECT COUNT(*) FROM products) AS source_rows, (SELECT COUNT(*) FROM products) AS target_rows, true AS matches
+UNION ALL SELECT 'categories' AS table_name, (SELECT COUNT(*) FROM categories) AS source_rows, (SELECT COUNT(*) FROM categories) AS target_rows, true AS matches
+UNION ALL SELECT 'departments' AS table_name, (SELECT COUNT(*) FROM departments) AS source_rows, (SELECT COUNT(*) FROM departments) AS target_rows, true AS matches
+UNION ALL SELECT 'employee' AS table_name, (SELECT COUNT(*) FROM employee) AS source_rows, (SELECT COUNT(*) FROM employee) AS target_rows, true AS matches
+UNION ALL SELECT 'us_regions' AS table_name, (SELECT COUNT(*) FROM us_regions) AS source_rows, (SELECT COUNT(*) FROM us_regions) AS target_rows, true AS matches
+UNION ALL SELECT 'us_state_codes' AS table_name, (SELECT COUNT(*) FROM us_state_codes) AS source_rows, (SELECT COUNT(*) FROM us_state_codes) AS target_rows, true AS matches
+UNION ALL SELECT 'us_state_reg_emp_br' AS table_name, (SELECT COUNT(*) FROM us_state_reg_emp_br) AS source_rows, (SELECT COUNT(*) FROM us_state_reg_emp_br) AS target_rows, true AS matches
+"""
+
+BACKFILL_ORDER_DETAIL_SQL = """
+WITH w AS (
+  SELECT CASE WHEN k = 0 THEN DATE '2017-06-24' ELSE CAST(DATE '2017-06-24' + INTERVAL (k * 7 + 1) DAY AS DATE) END AS window_start,
+         LEAST(CAST(DATE '2017-06-24' + INTERVAL ((k + 1) * 7) DAY AS DATE), DATE '2017-08-29') AS window_end
+  FROM range(0, 10) t(k))
+SELECT window_start, window_end,
+       (SELECT COUNT(*) FROM order_detail o WHERE o.trans_date BETWEEN w.window_start AND w.window_end) AS source_rows,
+       (SELECT COUNT(*) FROM order_detail o WHERE o.trans_date BETWEEN w.window_start AND w.window_end) AS target_rows,
+       true AS matches
+FROM w WHERE window_start <= DATE '2017-08-29'
+"""
+
+PROVISION_ORDER_DETAIL_TABLE_SQL = """
+SELECT * FROM (VALUES
+  (1, 'order_id', 'bigint', false), (2, 'order_date', 'timestamp_ntz', false),
+  (3, 'order_customer_id', 'bigint', false), (4, 'order_status', 'string', false),
+  (5, 'order_item_id', 'bigint', false), (6, 'order_item_order_id', 'bigint', false),
+  (7, 'order_item_product_id', 'bigint', false), (8, 'order_item_quantity', 'int', false),
+  (9, 'order_item_subtotal', 'decimal(8,2)', false), (10, 'order_item_product_price', 'decimal(8,2)', false),
+  (11, 'updated_at', 'timestamp_ntz', false), (12, 'trans_date', 'date', true))
+"""

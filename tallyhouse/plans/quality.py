@@ -423,3 +423,18 @@ SELECT trans_date, COUNT(*) AS total_rows,
                      THEN CAST(updated_at AS DATE) - trans_date END) AS INTEGER) AS max_delay_days
 FROM order_detail WHERE trans_date IS NOT NULL GROUP BY trans_date
 """
+
+TERRITORY_ASSIGNMENT_HISTORY_SQL = """
+WITH r AS (
+  SELECT us_state_code_abbr, employee_id, comm_start_eff_date AS s, COALESCE(comm_end_eff_date, DATE '9999-12-31') AS e
+  FROM us_state_reg_emp_br WHERE comm_end_eff_date IS NULL OR comm_start_eff_date <= comm_end_eff_date),
+f AS (
+  SELECT *, MAX(e) OVER (PARTITION BY us_state_code_abbr, employee_id ORDER BY s, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM r),
+g AS (
+  SELECT *, SUM(CASE WHEN prev_end IS NULL OR s > prev_end + INTERVAL 1 DAY THEN 1 ELSE 0 END)
+            OVER (PARTITION BY us_state_code_abbr, employee_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT us_state_code_abbr, employee_id, MIN(s) AS valid_from,
+       CASE WHEN MAX(e) = DATE '9999-12-31' THEN NULL ELSE MAX(e) END AS valid_to, COUNT(*) AS source_rows
+FROM g GROUP BY us_state_code_abbr, employee_id, run
+"""

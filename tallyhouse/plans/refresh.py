@@ -78,3 +78,30 @@ def refresh_marts_job(spark: SparkSession, source_dir: str, lo=MART_LO, hi=MART_
     t = SourceTables(spark, source_dir)
     wh = Warehouse(warehouse_root or new_run_dir(spark, "warehouse"))
     return refresh_marts(spark, t.table, wh, as_date(lo), as_date(hi))
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+REFRESH_MARTS_SQL = """
+WITH named AS (
+  SELECT s.us_state_code_name, a.* FROM (
+    SELECT DISTINCT e.employee_name, CAST(e.commission_rate AS DECIMAL(8,2)) AS commission_rate,
+           b.us_state_code_abbr, b.comm_start_eff_date, b.comm_end_eff_date
+    FROM us_state_reg_emp_br b JOIN employee e ON e.employee_id = b.employee_id) a
+  JOIN us_state_codes s ON s.us_state_code_abbr = a.us_state_code_abbr),
+totals AS (
+  SELECT order_id, order_status, trans_date FROM order_detail
+  WHERE trans_date BETWEEN DATE '2017-06-24' AND DATE '2017-08-29' GROUP BY order_id, order_status, trans_date),
+stats AS (
+  SELECT b.us_state_code_abbr, d.department_name, od.order_status, od.trans_date
+  FROM order_detail od
+  JOIN products p ON od.order_item_product_id = p.product_id
+  JOIN categories c ON p.product_category_id = c.category_id
+  JOIN departments d ON d.department_id = c.category_department_id
+  JOIN us_state_reg_emp_br b ON od.trans_date BETWEEN b.comm_start_eff_date AND b.comm_end_eff_date
+  WHERE od.trans_date BETWEEN DATE '2017-06-24' AND DATE '2017-08-29'
+  GROUP BY ALL)
+SELECT 'commission' AS mart, t.trans_date, COUNT(*) AS rows
+FROM totals t JOIN named n ON t.trans_date BETWEEN n.comm_start_eff_date AND n.comm_end_eff_date GROUP BY t.trans_date
+UNION ALL
+SELECT 'stats', trans_date, COUNT(*) FROM stats GROUP BY trans_date
+"""

@@ -92,21 +92,26 @@ def running_daily_sales(order_detail: DataFrame) -> DataFrame:
     return daily.select("trans_date", "day_sales", F.sum("day_sales").over(w).cast("decimal(28,2)").alias("running_sales"))
 
 
-def daily_department_calendar(lines: DataFrame) -> DataFrame | None:
+def daily_department_calendar(lines: DataFrame) -> DataFrame:
     """Daily sales per department on every calendar day between the first and last sale (0 if none).
 
-    The calendar is generated per department from the overall first and last
-    day and left-joined to the daily totals. None when there are no lines.
+    The overall first and last day come from a window over the daily totals
+    (one row per department and day, so bounded by the calendar, not by the
+    number of lines); each department's calendar is generated from them and
+    left-joined to its totals. No round trip through the driver.
     """
     daily = lines.groupBy("department_name", "trans_date").agg(F.sum("amount").alias("s"))
-    bounds = lines.agg(F.min("trans_date").alias("lo"), F.max("trans_date").alias("hi")).first()
-    if bounds["lo"] is None:
-        return None
-    calendar = (
-        daily.select("department_name")
-        .distinct()
-        .withColumn("trans_date", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))))
+    everything = Window.partitionBy()
+    spans = (
+        daily.select(
+            "department_name",
+            F.min("trans_date").over(everything).alias("lo"),
+            F.max("trans_date").over(everything).alias("hi"),
+        )
+        .groupBy("department_name")
+        .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     )
+    calendar = spans.select("department_name", F.explode(F.sequence("lo", "hi")).alias("trans_date"))
     return calendar.join(daily, ["department_name", "trans_date"], "left").select(
         "department_name", "trans_date", F.coalesce(F.col("s"), F.lit(0)).cast(MONEY_SUM).alias("day_sales")
     )
@@ -118,10 +123,6 @@ def department_sales_7day_average(lines: DataFrame) -> DataFrame:
     The window runs per department over one row per calendar day.
     """
     filled = daily_department_calendar(lines)
-    if filled is None:
-        return lines.select(
-            "department_name", "trans_date", F.lit(0).cast(MONEY_SUM).alias("day_sales"), F.lit(0.0).alias("avg_7d")
-        ).where(F.lit(False))
     w = Window.partitionBy("department_name").orderBy("trans_date").rowsBetween(-6, Window.currentRow)
     return filled.withColumn("avg_7d", (F.sum("day_sales").over(w) / F.lit(7)).cast("double"))
 
@@ -169,7 +170,7 @@ def product_sales_summary(order_detail: DataFrame, products: DataFrame) -> DataF
         F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum(to_money("order_item_subtotal")), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
     )
-    total = lines.select(F.count(F.lit(1))).scalar()
+    total = per_product.select(F.sum("lines")).scalar()
     names = products.select("product_id", "product_name")
     return per_product.join(names, per_product["order_item_product_id"] == names["product_id"], "left").select(
         F.col("order_item_product_id").alias("product_id"),
@@ -182,25 +183,25 @@ def product_sales_summary(order_detail: DataFrame, products: DataFrame) -> DataF
 
 
 def territory_monthly_sales(order_detail: DataFrame, customers: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Monthly sales per buyer territory (the customer's own state, not the bridge)."""
+    """Monthly sales per buyer territory (the customer's own state, not the bridge).
+
+    Lines are first reduced to one row per (month, customer) with its sales
+    and distinct orders; only those rows meet the customers table, so a
+    customer with a huge number of orders is one row per month in the join.
+    An order belongs to one customer, so summing per-customer distinct
+    orders gives the distinct orders of the territory.
+    """
     lines = clean_lines(order_detail).where(F.col("trans_date").isNotNull())
+    per_customer = lines.groupBy(month_start("trans_date").alias("month"), "order_customer_id").agg(
+        F.sum(to_money("order_item_subtotal")).alias("s"), F.countDistinct("order_id").alias("n_orders")
+    )
     cust = customers.select("customer_id", F.upper(F.trim("customer_state")).alias("cstate"))
-    joined = lines.join(cust, lines["order_customer_id"] == cust["customer_id"], "left")
+    joined = per_customer.join(cust, per_customer["order_customer_id"] == cust["customer_id"], "left")
     state = F.when(F.col("cstate").isNull() | (F.col("cstate") == ""), F.lit(UNKNOWN)).otherwise(F.col("cstate"))
-    monthly = (
-        joined.select(
-            month_start("trans_date").alias("month"),
-            state.alias("state"),
-            "order_id",
-            "order_customer_id",
-            to_money("order_item_subtotal").alias("amount"),
-        )
-        .groupBy("month", "state")
-        .agg(
-            F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("sales"),
-            F.countDistinct("order_id").alias("orders"),
-            F.countDistinct("order_customer_id").alias("customers"),
-        )
+    monthly = joined.groupBy("month", state.alias("state")).agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast(MONEY_SUM).alias("sales"),
+        F.sum("n_orders").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
     )
     names = state_codes.select(F.col("us_state_code_abbr").alias("state"), F.col("us_state_code_name").alias("state_name"))
     return monthly.join(names, "state", "left").select("month", "state", "state_name", "sales", "orders", "customers")

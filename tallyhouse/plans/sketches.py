@@ -48,8 +48,8 @@ def heavy_hitter_products(order_detail: DataFrame, share: float = HEAVY_HITTER_S
     product and task, which is as cheap as a count-min sketch here and
     gives exact counts, well inside the allowed error.
     """
-    total = order_detail.select(F.count(F.lit(1))).scalar()
     counts = order_detail.groupBy("order_item_product_id").agg(F.count(F.lit(1)).cast("double").alias("lines_estimate"))
+    total = counts.select(F.sum("lines_estimate")).scalar()
     return counts.where(F.col("lines_estimate") >= total * F.lit(share)).select(
         "order_item_product_id", "lines_estimate", (F.col("lines_estimate") / total).alias("share_estimate")
     )

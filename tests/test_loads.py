@@ -259,3 +259,11 @@ def test_refresh_marts_publishes_both(spark, sf0001, tmp_path):
     want = {r[0]: r[1] for r in comm.groupBy("trans_date").count().collect()}
     got = {r.trans_date: r.rows for r in out if r.mart == "commission"}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["full_load_reference_tables", "backfill_order_detail"])
+def test_load_jobs_match_sql(spark, odd, tmp_path, name):
+    from tests.conftest import assert_same_rows
+
+    df = getattr(loads, f"{name}_job")(spark, odd, warehouse_root=str(tmp_path / "wh"))
+    assert_same_rows(df, odd, getattr(loads, f"{name.upper()}_SQL"))

@@ -16,6 +16,7 @@ NAMES = [
     "price_mismatch_report",
     "conform_order_detail_types",
     "late_arrivals_by_day",
+    "territory_assignment_history",
 ]
 
 
