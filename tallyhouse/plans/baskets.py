@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import clean_lines
@@ -111,6 +111,10 @@ def product_recommendations(
     owned = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("owned"))
     users = model.userFactors.select(F.col("id").alias("customer_id"), "features").join(owned, "customer_id", "left")
 
+    # scores of at most this many (customer, product) cells are held at once
+    cells = 1 << 22
+    chunk = max(1, cells // max(1, len(item_ids)))
+
     def score(batches):
         ids = b_ids.value
         mat = b_mat.value
@@ -118,31 +122,32 @@ def product_recommendations(
         for pdf in batches:
             if pdf.empty or len(ids) == 0:
                 continue
-            u = np.vstack(pdf["features"].to_numpy()).astype(np.float32)
-            s = u @ mat.T
-            for row, owned_list in enumerate(pdf["owned"]):
-                if owned_list is not None:
-                    idx = [pos[int(p)] for p in owned_list if int(p) in pos]
-                    s[row, idx] = -np.inf
-            top = min(k, s.shape[1])
-            best = np.argpartition(-s, top - 1, axis=1)[:, :top]
-            out_c, out_p, out_s = [], [], []
-            for row in range(s.shape[0]):
-                cand = best[row]
-                cand = cand[np.isfinite(s[row, cand])]
-                order = cand[np.lexsort((ids[cand], -s[row, cand]))]
-                for j in order:
-                    out_c.append(int(pdf["customer_id"].iat[row]))
-                    out_p.append(int(ids[j]))
-                    out_s.append(float(s[row, j]))
-            yield pd.DataFrame({"customer_id": out_c, "product_id": out_p, "score": out_s})
-
-    recs = users.mapInPandas(score, "customer_id long, product_id long, score double")
-    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))
+            for lo in range(0, len(pdf), chunk):
+                part = pdf.iloc[lo : lo + chunk]
+                u = np.vstack(part["features"].to_numpy()).astype(np.float32)
+                s = u @ mat.T
+                for row, owned_list in enumerate(part["owned"]):
+                    if owned_list is not None:
+                        idx = [pos[int(p)] for p in owned_list if int(p) in pos]
+                        s[row, idx] = -np.inf
+                top = min(k, s.shape[1])
+                best = np.argpartition(-s, top - 1, axis=1)[:, :top]
+                out_c, out_r, out_p, out_s = [], [], [], []
+                for row in range(s.shape[0]):
+                    cand = best[row]
+                    cand = cand[np.isfinite(s[row, cand])]
+                    order = cand[np.lexsort((ids[cand], -s[row, cand]))]
+                    cid = int(part["customer_id"].iat[row])
+                    for rank, j in enumerate(order, start=1):
+                        out_c.append(cid)
+                        out_r.append(rank)
+                        out_p.append(int(ids[j]))
+                        out_s.append(float(s[row, j]))
+                yield pd.DataFrame({"customer_id": out_c, "rank": out_r, "product_id": out_p, "score": out_s})
+
+    recs = users.mapInPandas(score, "customer_id long, rank int, product_id long, score double")
     names = products.select("product_id", "product_name")
-    return recs.withColumn("rank", F.row_number().over(w).cast("int")).join(names, "product_id").select(
-        "customer_id", "rank", "product_id", "product_name", "score"
-    )
+    return recs.join(names, "product_id").select("customer_id", "rank", "product_id", "product_name", "score")
 
 
 def product_pair_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,8 @@ def ingest_tables(
     if window_days < 1:
         raise ValueError("window size must be at least 1 day")
     specs = list(specs)
-    checks: dict[str, tuple[DataFrame, DataFrame]] = {}
-    for spec in specs:
+
+    def load(spec: TableSpec) -> tuple[str, tuple[DataFrame, DataFrame]]:
         src = read_source(spec.source)
         if spec.money_to_decimal:
             src = conform_money(src, spec.source)
@@ -129,10 +130,13 @@ def ingest_tables(
             replace_partition_range(src, path, spec.partition_col, lo, hi)
             in_range = in_closed_range(spec.partition_col, lo, hi)
             back = spark.read.schema(src.schema).parquet(path)
-            checks[spec.source] = (src.where(in_range), back.where(in_range))
-        else:
-            load_overwrite(src, path)
-            checks[spec.source] = (src, spark.read.schema(src.schema).parquet(path))
+            return spec.source, (src.where(in_range), back.where(in_range))
+        load_overwrite(src, path)
+        return spec.source, (src, spark.read.schema(src.schema).parquet(path))
+
+    # tables load concurrently: Spark runs the jobs of several threads side by side
+    with ThreadPoolExecutor(max_workers=min(4, max(1, len(specs)))) as pool:
+        checks = dict(pool.map(load, specs))
     counts = _counts(checks)
     rows = [
         (s.source, s.mode, counts[s.source][0], counts[s.source][1], counts[s.source][0] == counts[s.source][1])
