@@ -62,3 +62,13 @@ def named_assignments(employee: DataFrame, bridge: DataFrame, state_codes: DataF
 def normalized_state(col: str) -> F.Column:
     """Territory text compared case- and space-insensitively."""
     return F.upper(F.trim(F.col(col)))
+
+
+def union_snapshots(*snapshots: DataFrame) -> DataFrame:
+    """Stack snapshots of a table by column name, keeping every row (duplicates included)."""
+    if not snapshots:
+        raise ValueError("at least one snapshot is needed")
+    out = snapshots[0]
+    for snap in snapshots[1:]:
+        out = out.unionByName(snap)
+    return out

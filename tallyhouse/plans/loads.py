@@ -302,16 +302,30 @@ def provision_table(df: DataFrame, name: str, path: str, partition_col: str) ->
     return spark.createDataFrame(rows, "position int, column_name string, data_type string, is_partition boolean")
 
 
-def validate_transfer(spark: SparkSession, copies: dict[str, tuple[DataFrame, str]], output_path: str) -> DataFrame:
+def validate_transfer(
+    spark: SparkSession,
+    copies: dict[str, tuple[DataFrame, str]],
+    output_path: str,
+    landed_counts: dict[str, int] | None = None,
+) -> DataFrame:
     """Compare each source with the copy landed at its path; write the result, then fail if any differs.
 
-    ``copies`` maps a table name to (source, landed copy path). The result
-    is written to ``output_path`` before the failure is raised, so the
-    failed transfer stays on record.
+    ``copies`` maps a table name to (source, landed copy path).
+    ``landed_counts`` are the rows each copy's write reported (see
+    ``copy_table``); a table without one is counted from its landed files.
+    The result is written to ``output_path`` before the failure is raised,
+    so the failed transfer stays on record.
     """
-    pairs = {name: (src, spark.read.parquet(p)) for name, (src, p) in copies.items()}
-    counts = _counts(pairs)
-    rows = [(n, counts[n][0], counts[n][1], counts[n][0] == counts[n][1]) for n in copies]
+    landed_counts = landed_counts or {}
+    sources = {name: src for name, (src, _) in copies.items()}
+    unread = {name: spark.read.parquet(p) for name, (_, p) in copies.items() if name not in landed_counts}
+    src_counts = {}
+    pairs = {name: (sources[name], unread.get(name, sources[name].limit(0))) for name in copies}
+    for name, (s_n, t_n) in _counts(pairs).items():
+        src_counts[name] = s_n
+        if name not in landed_counts:
+            landed_counts[name] = t_n
+    rows = [(n, src_counts[n], landed_counts[n], src_counts[n] == landed_counts[n]) for n in copies]
     result = spark.createDataFrame(rows, "table_name string, source_rows long, landed_rows long, valid boolean")
     result.write.mode("overwrite").parquet(output_path)
     failed = [r[0] for r in rows if not r[3]]
@@ -320,9 +334,17 @@ def validate_transfer(spark: SparkSession, copies: dict[str, tuple[DataFrame, st
     return spark.read.parquet(output_path)
 
 
-def copy_table(df: DataFrame, path: str) -> None:
-    """Land a copy of a table (the transfer that validate_transfer checks)."""
-    load_overwrite(df, path)
+def copy_table(df: DataFrame, path: str) -> int:
+    """Land a copy of a table; returns the rows the write itself saw go out.
+
+    The count is taken by an ``Observation`` on the written DataFrame, so it
+    costs no second pass over the source.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("landed")
+    load_overwrite(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get["rows"])
 
 
 # ---------------------------------------------------------------- jobs

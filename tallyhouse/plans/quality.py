@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conform import conform_types
 from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.status import CANONICAL_STATUSES, canonical_status, clean_status
@@ -240,21 +241,7 @@ def conform_order_detail_types(order_detail: DataFrame) -> DataFrame:
     Under ANSI mode an amount that does not fit decimal(8,2) fails the job
     instead of turning NULL.
     """
-    ts = "yyyy-MM-dd HH:mm:ss"
-    return order_detail.select(
-        "order_id",
-        F.date_format("order_date", ts).alias("order_date"),
-        "order_customer_id",
-        "order_status",
-        "order_item_id",
-        "order_item_order_id",
-        "order_item_product_id",
-        "order_item_quantity",
-        to_money("order_item_subtotal").alias("order_item_subtotal"),
-        to_money("order_item_product_price").alias("order_item_product_price"),
-        "trans_date",
-        F.date_format("updated_at", ts).alias("updated_at"),
-    )
+    return conform_types(order_detail, "compat")
 
 
 def late_arrivals_by_day(order_detail: DataFrame, grace_days: int = LATE_GRACE_DAYS) -> DataFrame:

@@ -267,3 +267,35 @@ def test_load_jobs_match_sql(spark, odd, tmp_path, name):
 
     df = getattr(loads, f"{name}_job")(spark, odd, warehouse_root=str(tmp_path / "wh"))
     assert_same_rows(df, odd, getattr(loads, f"{name.upper()}_SQL"))
+
+
+def test_copy_table_counts_what_it_writes(spark, odd, tmp_path):
+    od = SourceTables(spark, odd).order_detail
+    assert loads.copy_table(od, str(tmp_path / "c")) == od.count()
+    out = str(tmp_path / "v")
+    res = loads.validate_transfer(spark, {"order_detail": (od, str(tmp_path / "c"))}, out, {"order_detail": od.count()})
+    assert res.first().valid
+
+
+def test_conform_types_policies(spark, odd):
+    from tallyhouse.functions.conform import conform_types, null_default
+
+    od = SourceTables(spark, odd).order_detail
+    native = conform_types(od, "native")
+    assert native.dtypes == od.dtypes
+    compat = dict(conform_types(od, "compat").dtypes)
+    assert compat["order_item_subtotal"] == "decimal(8,2)" and compat["order_date"] == "string"
+    assert compat["trans_date"] == "date" and compat["order_id"] == "bigint" and compat["order_item_quantity"] == "int"
+    over = dict(conform_types(od, "compat", {"order_id": "string"}).dtypes)
+    assert over["order_id"] == "string"
+    with pytest.raises(ValueError):
+        conform_types(od, "lossy")
+    assert spark.createDataFrame([(None,), (2,)], "x int").select(null_default("x", 0)).collect() == [(0,), (2,)]
+
+
+def test_union_snapshots_keeps_duplicates(spark):
+    from tallyhouse.operators.lookups import union_snapshots
+
+    a = spark.createDataFrame([(1, "x")], "id int, v string")
+    b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, id int")
+    assert sorted(tuple(r) for r in union_snapshots(a, a, b).collect()) == [(1, "x"), (1, "x"), (1, "x"), (2, "y")]

@@ -109,3 +109,15 @@ def test_commission_plan_has_no_nested_loop_or_python(spark, sf0001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters" in plan
     assert df.where(F.col("trans_date") > F.lit(dt.date(2017, 8, 29))).count() == 0
+
+
+def test_interval_join_with_keys(spark):
+    facts = spark.createDataFrame([(1, "NY", dt.date(2020, 1, 5)), (2, "CA", dt.date(2020, 1, 5))], "id int, st string, d date")
+    iv = spark.createDataFrame([("NY", dt.date(2020, 1, 1), dt.date(2020, 1, 9)), ("TX", dt.date(2020, 1, 1), dt.date(2020, 1, 9))], "st2 string, s date, e date")
+    got = [(r.id, r.st2) for r in interval_join(facts, iv, "d", "s", "e", keys=(("st", "st2"),)).collect()]
+    assert got == [(1, "NY")]
+
+
+def test_limit_rows_orders_before_capping(spark):
+    df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
+    assert [r.x for r in marts.limit_rows(df, 2, [F.col("x")]).collect()] == [1, 2]
