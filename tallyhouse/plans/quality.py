@@ -262,9 +262,69 @@ def late_arrivals_by_day(order_detail: DataFrame, grace_days: int = LATE_GRACE_D
     )
 
 
+def booking_lag_by_month(order_detail: DataFrame) -> DataFrame:
+    """How many days after the order each line is booked, per month of order_date.
+
+    A line's business day (trans_date) is normally its order's day and
+    sometimes a few days later; a growing lag means partitions keep receiving
+    rows after the order day, which decides how far back a reload must reach.
+    Lines without a trans_date are counted apart.
+    """
+    lag = F.datediff("trans_date", F.to_date("order_date"))
+    return order_detail.groupBy(F.trunc(F.to_date("order_date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag == 0).alias("same_day"),
+        F.count_if(lag == 1).alias("lag_1"),
+        F.count_if(lag == 2).alias("lag_2"),
+        F.count_if(lag == 3).alias("lag_3"),
+        F.count_if((lag < 0) | (lag > 3)).alias("lag_other"),
+        F.count_if(F.col("trans_date").isNull()).alias("no_trans_date"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+
+
+def duplicate_rates_by_day(order_detail: DataFrame) -> DataFrame:
+    """Per business day: rows, verbatim repeats and re-sent line versions.
+
+    ``repeated_rows`` are rows beyond the first of an identical group;
+    ``resent_lines`` are order lines present in more than one version. Both
+    are counted per distinct row or line first, so a hot line is one row per
+    task before the shuffle.
+    """
+    copies = distinct_with_copies(order_detail)
+    per_row = copies.groupBy("trans_date").agg(
+        F.sum("copies").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"),
+    )
+    versions = (
+        copies.groupBy("trans_date", "order_item_id")
+        .agg(F.countDistinct("updated_at").alias("n_versions"))
+        .groupBy("trans_date")
+        .agg(F.count_if(F.col("n_versions") > 1).alias("resent_lines"))
+    )
+    joined = per_row.join(versions.withColumnRenamed("trans_date", "v_day"), F.col("trans_date").eqNullSafe(F.col("v_day")))
+    return joined.select(
+        "trans_date",
+        "rows",
+        "distinct_rows",
+        "repeated_rows",
+        "resent_lines",
+        (F.col("repeated_rows") / F.col("rows")).cast("double").alias("repeat_share"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def booking_lag_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return booking_lag_by_month(SourceTables(spark, source_dir).order_detail)
+
+
+def duplicate_rates_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicate_rates_by_day(SourceTables(spark, source_dir).order_detail)
+
+
 def dedupe_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedupe_order_lines(SourceTables(spark, source_dir).order_detail)
 
@@ -425,3 +485,25 @@ SELECT us_state_code_abbr, employee_id, MIN(s) AS valid_from,
        CASE WHEN MAX(e) = DATE '9999-12-31' THEN NULL ELSE MAX(e) END AS valid_to, COUNT(*) AS source_rows
 FROM g GROUP BY us_state_code_abbr, employee_id, run
 """
+
+BOOKING_LAG_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE trans_date - CAST(order_date AS DATE) = 0) AS same_day,
+       COUNT(*) FILTER (WHERE trans_date - CAST(order_date AS DATE) = 1) AS lag_1,
+       COUNT(*) FILTER (WHERE trans_date - CAST(order_date AS DATE) = 2) AS lag_2,
+       COUNT(*) FILTER (WHERE trans_date - CAST(order_date AS DATE) = 3) AS lag_3,
+       COUNT(*) FILTER (WHERE trans_date - CAST(order_date AS DATE) < 0 OR trans_date - CAST(order_date AS DATE) > 3) AS lag_other,
+       COUNT(*) FILTER (WHERE trans_date IS NULL) AS no_trans_date,
+       CAST(MAX(trans_date - CAST(order_date AS DATE)) AS INTEGER) AS max_lag_days
+FROM order_detail GROUP BY 1
+"""
+
+DUPLICATE_RATES_BY_DAY_SQL = """
+WITH c AS (SELECT *, COUNT(*) AS copies FROM order_detail GROUP BY ALL),
+r AS (SELECT trans_date, SUM(copies) AS rows, COUNT(*) AS distinct_rows, SUM(copies - 1) AS repeated_rows FROM c GROUP BY trans_date),
+v AS (SELECT trans_date, COUNT(*) FILTER (WHERE n > 1) AS resent_lines
+      FROM (SELECT trans_date, order_item_id, COUNT(DISTINCT updated_at) AS n FROM c GROUP BY 1, 2) GROUP BY trans_date)
+SELECT r.trans_date, CAST(r.rows AS BIGINT), r.distinct_rows, CAST(r.repeated_rows AS BIGINT), v.resent_lines,
+       r.repeated_rows / r.rows AS repeat_share
+FROM r JOIN v ON r.trans_date IS NOT DISTINCT FROM v.trans_date
+"""

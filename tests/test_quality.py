@@ -17,6 +17,8 @@ NAMES = [
     "conform_order_detail_types",
     "late_arrivals_by_day",
     "territory_assignment_history",
+    "booking_lag_by_month",
+    "duplicate_rates_by_day",
 ]
 
 
