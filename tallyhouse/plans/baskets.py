@@ -76,7 +76,7 @@ def product_recommendations(
     import pandas as pd
     from pyspark.ml.recommendation import ALS
 
-    lines = clean_lines(order_detail)
+    lines = clean_lines(order_detail, ["order_customer_id", "order_item_product_id"])
     known = products.select(F.col("product_id"))
     cust = customers.select("customer_id")
     bought = (

@@ -25,7 +25,7 @@ from tallyhouse.sources.tables import SourceTables
 
 def department_lines(t: SourceTables, keep_null_dates: bool = False) -> DataFrame:
     """Cleaned lines resolved to category and department, subtotal as cents."""
-    lines = clean_lines(t.order_detail)
+    lines = clean_lines(t.order_detail, ["order_id", "order_item_product_id", "order_item_subtotal", "trans_date"])
     if not keep_null_dates:
         lines = lines.where(F.col("trans_date").isNotNull())
     lines = lines.withColumn("amount", to_money("order_item_subtotal"))
@@ -84,7 +84,7 @@ def running_daily_sales(order_detail: DataFrame) -> DataFrame:
     The running sum runs over the daily totals (one row per calendar day), so
     the single ordered window holds a few thousand rows whatever the data size.
     """
-    lines = clean_lines(order_detail).where(F.col("trans_date").isNotNull())
+    lines = clean_lines(order_detail, ["trans_date", "order_item_subtotal"]).where(F.col("trans_date").isNotNull())
     daily = lines.groupBy("trans_date").agg(
         F.coalesce(F.sum(to_money("order_item_subtotal")), F.lit(0)).cast(MONEY_SUM).alias("day_sales")
     )
@@ -164,7 +164,7 @@ def product_sales_summary(order_detail: DataFrame, products: DataFrame) -> DataF
     The per-product aggregate is combined map-side, so the product holding a
     tenth of all lines costs one partial row per task before the shuffle.
     """
-    lines = clean_lines(order_detail)
+    lines = clean_lines(order_detail, ["order_item_product_id", "order_item_quantity", "order_item_subtotal"])
     per_product = lines.groupBy("order_item_product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("order_item_quantity"), F.lit(0)).cast("bigint").alias("units"),
@@ -191,7 +191,9 @@ def territory_monthly_sales(order_detail: DataFrame, customers: DataFrame, state
     An order belongs to one customer, so summing per-customer distinct
     orders gives the distinct orders of the territory.
     """
-    lines = clean_lines(order_detail).where(F.col("trans_date").isNotNull())
+    lines = clean_lines(order_detail, ["trans_date", "order_customer_id", "order_id", "order_item_subtotal"]).where(
+        F.col("trans_date").isNotNull()
+    )
     per_customer = lines.groupBy(month_start("trans_date").alias("month"), "order_customer_id").agg(
         F.sum(to_money("order_item_subtotal")).alias("s"), F.countDistinct("order_id").alias("n_orders")
     )
