@@ -75,3 +75,16 @@ def test_status_changes_match_brute_force(spark, odd, tmp_path):
                 want.append((item, oid, prev, s, at))
             prev = s
     assert _rows(out) == sorted(want, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def test_status_changes_replayed_batch_emits_the_same(spark, odd, tmp_path):
+    from tallyhouse.streaming.status_changes import process_batch, read_events
+
+    src = SourceTables(spark, odd).order_detail
+    early, late = src.where("updated_at < '2017-06-01'"), src.where("updated_at >= '2017-06-01'")
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    process_batch(early, 0, f"{one}/events", f"{one}/_state")
+    process_batch(late, 1, f"{one}/events", f"{one}/_state")
+    process_batch(late, 1, f"{one}/events", f"{one}/_state")  # the same batch again after a restart
+    process_batch(src, 0, f"{two}/events", f"{two}/_state")
+    assert _rows(read_events(spark, one)) == _rows(read_events(spark, two))
