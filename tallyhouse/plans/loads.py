@@ -446,7 +446,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), checked by the tests
 
 INGEST_MANIFEST_TABLES_SQL = """
 SELECT 'order_detail' AS table_name, 'partitioned' AS load_mode, (SELECT COUNT(*) FROM order_detail) AS source_rows, (SELECT COUNT(*) FROM order_detail) AS target_rows, true AS matches

@@ -369,7 +369,7 @@ def late_arrivals_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrivals_by_day(SourceTables(spark, source_dir).order_detail)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), checked by the tests
 
 DEDUPE_ORDER_LINES_SQL = """
 SELECT *, COUNT(*) AS copies FROM order_detail GROUP BY ALL

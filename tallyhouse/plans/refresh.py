@@ -79,7 +79,7 @@ def refresh_marts_job(spark: SparkSession, source_dir: str, lo=MART_LO, hi=MART_
     wh = Warehouse(warehouse_root or new_run_dir(spark, "warehouse"))
     return refresh_marts(spark, t.table, wh, as_date(lo), as_date(hi))
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), checked by the tests
 
 REFRESH_MARTS_SQL = """
 WITH named AS (

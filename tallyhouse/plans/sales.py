@@ -317,7 +317,7 @@ def load_windows_job(spark: SparkSession, source_dir: str, lo=MART_LO, hi=MART_H
     return load_windows(SourceTables(spark, source_dir).order_detail, as_date(lo), as_date(hi), n)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB dialect), checked by the tests
 
 _CLEAN_LINES_CTE = """
 WITH clean AS (
