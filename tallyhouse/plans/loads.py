@@ -115,7 +115,9 @@ def ingest_tables(
 
     Partitioned tables replace the partitions of [lo, hi] (NULL bounds:
     unbounded; with both NULL the whole table, NULL days included); the
-    others are replaced whole. Reruns replace, never append.
+    others are replaced whole. Reruns replace, never append. With both
+    bounds given, partitioned tables are also reconciled per load window of
+    ``window_days`` days, into the window audit.
     """
     if window_days < 1:
         raise ValueError("window size must be at least 1 day")
@@ -138,6 +140,15 @@ def ingest_tables(
     with ThreadPoolExecutor(max_workers=min(4, max(1, len(specs)))) as pool:
         checks = dict(pool.map(load, specs))
     counts = _counts(checks)
+    if lo is not None and hi is not None:
+        for spec in specs:
+            if spec.partition_col:
+                src, back = checks[spec.source]
+                per_window = reconcile_windows(src, back, spec.partition_col, lo, hi, window_days)
+                audit_append(
+                    per_window.select(F.lit(spec.source).alias("table_name"), "window_start", "window_end", "source_rows", "target_rows", "matches"),
+                    f"{warehouse.audit_path}_windows",
+                )
     rows = [
         (s.source, s.mode, counts[s.source][0], counts[s.source][1], counts[s.source][0] == counts[s.source][1])
         for s in specs

@@ -74,6 +74,28 @@ def refresh_marts(
     return parts[0].unionByName(parts[1])
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    read_source: Callable[[str], DataFrame],
+    warehouse: Warehouse,
+    as_of: dt.date,
+) -> DataFrame:
+    """Load order_detail from the day after the warehouse's high-water mark, then refresh the marts for those days.
+
+    When the warehouse is already current nothing is loaded and no mart is
+    touched; the result is then empty. Otherwise one row per published
+    partition, as ``refresh_marts`` returns.
+    """
+    from tallyhouse.plans.loads import incremental_load
+
+    first, last, _, _ = incremental_load(
+        read_source("order_detail"), warehouse.path("order_detail"), "trans_date", as_of, SOURCE_SCHEMAS["order_detail"]
+    )
+    if first is None and last is None:
+        return spark.createDataFrame([], EMPTY_RESULT)
+    return refresh_marts(spark, read_source, warehouse, first, last)
+
+
 def refresh_marts_job(spark: SparkSession, source_dir: str, lo=MART_LO, hi=MART_HI, warehouse_root: str | None = None) -> DataFrame:
     t = SourceTables(spark, source_dir)
     wh = Warehouse(warehouse_root or new_run_dir(spark, "warehouse"))

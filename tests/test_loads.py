@@ -299,3 +299,22 @@ def test_union_snapshots_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "id int, v string")
     b = spark.createDataFrame([("x", 1), ("y", 2)], "v string, id int")
     assert sorted(tuple(r) for r in union_snapshots(a, a, b).collect()) == [(1, "x"), (1, "x"), (1, "x"), (2, "y")]
+
+
+def test_incremental_refresh_publishes_only_when_loaded(spark, sf0001, tmp_path):
+    from tallyhouse.plans.refresh import incremental_refresh
+
+    t = SourceTables(spark, sf0001)
+    w = Warehouse(str(tmp_path / "wh"))
+    wh.load_partitioned(t.order_detail.where("trans_date <= '2018-12-20'"), w.path("order_detail"), "trans_date")
+    first = incremental_refresh(spark, t.table, w, D(2018, 12, 31)).collect()
+    assert first and {r.mart for r in first} == {"commission", "stats"}
+    assert all(D(2018, 12, 21) <= r.trans_date <= D(2018, 12, 31) for r in first)
+    assert incremental_refresh(spark, t.table, w, D(2018, 12, 31)).count() == 0
+
+
+def test_ranged_ingest_writes_window_audit(spark, sf0001, tmp_path):
+    w = Warehouse(str(tmp_path / "wh"))
+    loads.ingest_tables(spark, SourceTables(spark, sf0001).table, w, loads.DEFAULT_MANIFEST, D(2017, 6, 24), D(2017, 7, 10), 7)
+    audit = spark.read.parquet(w.audit_path + "_windows").collect()
+    assert len(audit) == 3 and all(r.matches for r in audit)
