@@ -50,3 +50,8 @@ def in_closed_range(col: Column | str, lo: dt.date | None, hi: dt.date | None) -
     if hi is not None:
         cond = cond & (c <= F.lit(hi))
     return cond
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal: the same wall-clock time whatever the session or process time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

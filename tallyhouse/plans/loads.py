@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.dates import as_date, in_closed_range
+from tallyhouse.functions.dates import as_date, in_closed_range, wall_clock
 from tallyhouse.functions.money import to_money
 from tallyhouse.operators.reconcile import reconcile_tables, reconcile_windows
 from tallyhouse.operators.windows import window_count
@@ -266,7 +266,7 @@ def reload_late_partitions(
     spark = source.sparkSession
     late_days = (
         source.where(
-            F.col(col).isNotNull() & (F.col(col) <= F.lit(loaded_through)) & (F.col("updated_at") >= F.lit(loaded_at))
+            F.col(col).isNotNull() & (F.col(col) <= F.lit(loaded_through)) & (F.col("updated_at") >= wall_clock(loaded_at))
         )
         .select(col)
         .distinct()

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import wall_clock
 from tallyhouse.schemas import ORDER_DETAIL
 from tallyhouse.sources.tables import SourceTables
 from tallyhouse.streaming.daily_sales import daily_sales_until_caught_up
@@ -13,7 +14,7 @@ from tallyhouse.streaming.upsert import upsert_until_caught_up
 def _land(src, landing, cuts):
     """Write the rows between consecutive cut times as one landed file each, oldest first."""
     for lo, hi in zip(cuts[:-1], cuts[1:]):
-        src.where((F.col("updated_at") >= F.lit(lo)) & (F.col("updated_at") < F.lit(hi))).coalesce(1).write.mode("append").parquet(landing)
+        src.where((F.col("updated_at") >= wall_clock(lo)) & (F.col("updated_at") < wall_clock(hi))).coalesce(1).write.mode("append").parquet(landing)
 
 
 CUTS = [dt.datetime(2000, 1, 1), dt.datetime(2016, 9, 1), dt.datetime(2017, 6, 1), dt.datetime(2018, 3, 1), dt.datetime(2100, 1, 1)]
