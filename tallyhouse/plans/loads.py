@@ -26,7 +26,7 @@ from tallyhouse.schemas import MONEY_COLUMNS, ORDER_DETAIL, REFERENCE_TABLES, SO
 from tallyhouse.session import new_run_dir
 from tallyhouse.sinks.keyed import merge_latest, read_keyed_table
 from tallyhouse.sinks.warehouse import (
-    _table_exists,
+    table_exists,
     audit_append,
     load_append,
     load_overwrite,
@@ -198,7 +198,7 @@ def backfill(
     spark = source.sparkSession
     path = warehouse.path(table)
     replace_partition_range(source, path, col, lo, hi)
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         target = spark.read.schema(source.schema).parquet(path)
     else:
         target = source.where(F.lit(False))
@@ -212,7 +212,7 @@ def backfill(
 
 def high_water_mark(spark: SparkSession, path: str, col: str, schema: T.StructType) -> dt.date | None:
     """Latest loaded day of a partitioned table; None when the table is missing or empty."""
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path).agg(F.max(col)).first()[0]
 

@@ -61,7 +61,8 @@ def load_static_partition(df: DataFrame, path: str, partition_col: str, value: d
     _partitioned_writer(tagged, partition_col).mode("append").parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (checked through the Hadoop file system of the path)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -114,7 +115,7 @@ def replace_partition_range(
         load_partitioned(df, path, partition_col, "replace")
         return []
     rows = partition_last(df.where(in_closed_range(partition_col, lo, hi)), partition_col)
-    existed = _table_exists(spark, path)
+    existed = table_exists(spark, path)
     (
         rows.hint("rebalance", partition_col)
         .write.mode("overwrite")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.status import clean_status
 from tallyhouse.session import ensure_checkpoint_dir
 from tallyhouse.sinks.keyed import BUCKET_COL, DEFAULT_BUCKETS, bucket_of
-from tallyhouse.sinks.warehouse import _table_exists
+from tallyhouse.sinks.warehouse import table_exists
 from tallyhouse.streaming.common import landing_stream, run_available
 
 EVENT_SCHEMA = "order_item_id long, order_id long, previous_status string, new_status string, changed_at timestamp_ntz"
@@ -48,7 +48,7 @@ STATE_SCHEMA = T.StructType(
 
 def _previous_state(spark: SparkSession, state_path: str, touched: DataFrame, batch_id: int, buckets: int) -> DataFrame:
     """(order_item_id, p_at, p_status, p_exists): each touched line's state before this batch."""
-    if not _table_exists(spark, state_path):
+    if not table_exists(spark, state_path):
         return touched.select(
             "order_item_id",
             F.lit(None).cast("timestamp_ntz").alias("p_at"),
@@ -105,7 +105,7 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, state_path: str, bu
         F.coalesce(F.col("r.p_exists"), F.lit(False)).alias("before_exists"),
         bucket_of("order_item_id", buckets).alias(BUCKET_COL),
     )
-    if _table_exists(spark, state_path):
+    if table_exists(spark, state_path):
         buckets_hit = new_state.select(BUCKET_COL).distinct()
         # at most ``buckets`` rows
         kept = (
@@ -145,7 +145,7 @@ def start_status_changes(
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     events_path = f"{out}/events"
-    if not _table_exists(spark, events_path):
+    if not table_exists(spark, events_path):
         return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.parquet(events_path).select("order_item_id", "order_id", "previous_status", "new_status", "changed_at")
 
