@@ -318,3 +318,32 @@ def test_ranged_ingest_writes_window_audit(spark, sf0001, tmp_path):
     loads.ingest_tables(spark, SourceTables(spark, sf0001).table, w, loads.DEFAULT_MANIFEST, D(2017, 6, 24), D(2017, 7, 10), 7)
     audit = spark.read.parquet(w.audit_path + "_windows").collect()
     assert len(audit) == 3 and all(r.matches for r in audit)
+
+
+def test_empty_source_and_empty_target(spark, tmp_path):
+    from tallyhouse.operators.reconcile import reconcile_tables, reconcile_windows
+
+    empty = _od(spark, []).where(F.lit(False))
+    path = str(tmp_path / "e")
+    wh.load_overwrite(empty, path)
+    assert spark.read.schema(ORDER_DETAIL).parquet(path).count() == 0
+    res = reconcile_tables({"t": empty}, {"t": empty}).first()
+    assert (res.source_rows, res.target_rows, res.diff, res.matches) == (0, 0, 0, True)
+    win = reconcile_windows(empty, empty, "trans_date", D(2020, 1, 1), D(2020, 1, 20), 7).collect()
+    assert len(win) == 3 and all(r.matches and r.source_rows == 0 for r in win)
+    # a range replace with no incoming rows empties the range only
+    p2 = str(tmp_path / "r")
+    wh.load_partitioned(_od(spark, [D(2020, 1, 1), D(2020, 1, 2), D(2020, 1, 9)]), p2, "trans_date")
+    stale = wh.replace_partition_range(empty, p2, "trans_date", D(2020, 1, 1), D(2020, 1, 5))
+    assert stale == [D(2020, 1, 1), D(2020, 1, 2)]
+    assert [r[0] for r in spark.read.schema(ORDER_DETAIL).parquet(p2).select("trans_date").collect()] == [D(2020, 1, 9)]
+
+
+def test_window_missing_from_target_is_reported(spark):
+    from tallyhouse.operators.reconcile import reconcile_windows
+
+    src = _od(spark, [D(2020, 1, 1), D(2020, 1, 12)])
+    tgt = _od(spark, [D(2020, 1, 1)])
+    res = {r.window_start: (r.source_rows, r.target_rows, r.diff, r.matches) for r in reconcile_windows(src, tgt, "trans_date", D(2020, 1, 1), D(2020, 1, 20), 7).collect()}
+    assert res[D(2020, 1, 1)] == (1, 1, 0, True)
+    assert res[D(2020, 1, 9)] == (1, 0, 1, False)
