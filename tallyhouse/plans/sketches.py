@@ -27,10 +27,17 @@ def approx_distinct_customers_by_month(order_detail: DataFrame, rsd: float = DIS
 
 
 def approx_order_value_quantiles(order_detail: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median, 90th and 99th percentile of order value per month of the order's first order_date."""
+    """Median, 90th and 99th percentile of order value per month of the order's first order_date.
+
+    Order values are summed as decimals, so a value does not depend on the
+    order in which a task adds up the lines.
+    """
     orders = (
         order_detail.groupBy("order_id")
-        .agg(F.sum("order_item_subtotal").alias("value"), F.min("order_date").alias("first_at"))
+        .agg(
+            F.sum(F.col("order_item_subtotal").cast("decimal(20,6)")).cast("double").alias("value"),
+            F.min("order_date").alias("first_at"),
+        )
         .where(F.col("value").isNotNull())
     )
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
