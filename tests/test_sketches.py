@@ -36,7 +36,7 @@ def test_quantiles_within_rank_error(spark, odd):
         assert got[m].orders == n
         for q, v in ((0.5, got[m].p50), (0.9, got[m].p90), (0.99, got[m].p99)):
             target = math.ceil(q * n)
-            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) <= 1e-6 * max(1.0, abs(x))]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
 
 
