@@ -55,6 +55,7 @@ class TableSpec:
     partition_col: str | None = None
     split_col: str | None = None
     money_to_decimal: bool = False
+    staged: bool = False
 
     @property
     def mode(self) -> str:
@@ -128,12 +129,17 @@ def ingest_tables(
         if spec.money_to_decimal:
             src = conform_money(src, spec.source)
         path = warehouse.path(spec.target)
+        written = src
+        if spec.staged:
+            stage_path = f"{warehouse.staging_root}/{spec.target}"
+            stage_delimited(src, stage_path)
+            written = read_delimited(spark, stage_path, src.schema)
         if spec.partition_col:
-            replace_partition_range(src, path, spec.partition_col, lo, hi)
+            replace_partition_range(written, path, spec.partition_col, lo, hi)
             in_range = in_closed_range(spec.partition_col, lo, hi)
             back = spark.read.schema(src.schema).parquet(path)
             return spec.source, (src.where(in_range), back.where(in_range))
-        load_overwrite(src, path)
+        load_overwrite(written, path)
         return spec.source, (src, spark.read.schema(src.schema).parquet(path))
 
     # tables load concurrently: Spark runs the jobs of several threads side by side
@@ -298,15 +304,31 @@ def reload_late_partitions(
     return spark.createDataFrame(out, f"{col} date, rows_before long, rows_after long")
 
 
-def provision_table(df: DataFrame, name: str, path: str, partition_col: str) -> DataFrame:
+def provision_table(
+    df: DataFrame, name: str, path: str, partition_col: str | None, table: str = "order_detail", fmt: str = "parquet"
+) -> DataFrame:
     """Drop and recreate a catalog table shaped like ``df`` (money as decimal(8,2)), partition column last.
 
-    Returns the created table's columns: position, column_name, data_type, is_partition.
+    ``fmt`` is ``parquet`` (Snappy) or ``delimited`` (the \x01 text layout of
+    the staging area). The table is filled by the same write. Returns the
+    created table's columns: position, column_name, data_type, is_partition.
     """
+    from tallyhouse.sources.delimited import STAGING_SEP
+
+    if fmt not in ("parquet", "delimited"):
+        raise ValueError("fmt must be 'parquet' or 'delimited'")
     spark = df.sparkSession
-    shaped = partition_last(conform_money(df, "order_detail"), partition_col)
+    shaped = conform_money(df, table)
+    if partition_col:
+        shaped = partition_last(shaped, partition_col)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    shaped.write.format("parquet").mode("overwrite").partitionBy(partition_col).option("path", path).saveAsTable(name)
+    writer = shaped.write.mode("overwrite").option("path", path)
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    if fmt == "parquet":
+        writer.format("parquet").option("compression", "snappy").saveAsTable(name)
+    else:
+        writer.format("csv").option("sep", STAGING_SEP).option("nullValue", "\\N").saveAsTable(name)
     schema = spark.table(name).schema
     parts = {c.name for c in spark.catalog.listColumns(name) if c.isPartition}
     rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in parts) for i, f in enumerate(schema.fields)]

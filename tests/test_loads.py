@@ -347,3 +347,16 @@ def test_window_missing_from_target_is_reported(spark):
     res = {r.window_start: (r.source_rows, r.target_rows, r.diff, r.matches) for r in reconcile_windows(src, tgt, "trans_date", D(2020, 1, 1), D(2020, 1, 20), 7).collect()}
     assert res[D(2020, 1, 1)] == (1, 1, 0, True)
     assert res[D(2020, 1, 9)] == (1, 0, 1, False)
+
+
+def test_staged_manifest_entry_and_text_table(spark, odd, tmp_path):
+    w = Warehouse(str(tmp_path / "wh"))
+    t = SourceTables(spark, odd)
+    spec = loads.TableSpec("customers", "customers", staged=True)
+    audit = loads.ingest_tables(spark, t.table, w, [spec]).collect()
+    assert audit[0].matches
+    assert _rows(spark.read.schema(CUSTOMERS).parquet(w.path("customers"))) == _rows(t.customers)
+    cols = loads.provision_table(t.employee, "employee_text_table", str(tmp_path / "et"), None, "employee", "delimited").collect()
+    assert [c.column_name for c in cols] == ["employee_id", "employee_name", "commission_rate"]
+    assert not any(c.is_partition for c in cols) and cols[2].data_type == "decimal(8,2)"
+    assert spark.table("employee_text_table").count() == t.employee.count()
