@@ -40,6 +40,10 @@ def build_session(app_name: str = "tallyhouse", master: str | None = None, cores
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master is not None and master.startswith("local"):
+        # one machine, one local file system: listing day folders from the driver
+        # beats a distributed listing job; clusters keep Spark's default
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
