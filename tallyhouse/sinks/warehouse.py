@@ -51,7 +51,11 @@ def load_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     writer = _partitioned_writer(df, partition_col)
-    writer.mode("overwrite" if mode == "replace" else "append").parquet(path)
+    if mode == "replace":
+        # a full replace, whatever the session's partition overwrite mode says
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    else:
+        writer.mode("append").parquet(path)
 
 
 def load_static_partition(df: DataFrame, path: str, partition_col: str, value: dt.date) -> None:
