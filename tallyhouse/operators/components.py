@@ -2,10 +2,17 @@
 
 Accounts are not paired with each other: each account links to its keys
 (an e-mail, an address), which gives a bipartite graph whose size is linear
-in the input even when one key is shared by millions of accounts. Labels
-(the smallest account id reachable) then propagate account -> key -> account
-until nothing changes; every step is a group-by with map-side combining,
-and the label table is checkpointed each round so the plan stays short.
+in the input even when one key is shared by millions of accounts. Every
+node carries a label, the smallest node id it has reached so far. A round
+
+1. sends labels through the keys (account -> key -> account), each step a
+   group-by with map-side combining, and
+2. jumps pointers: a node takes the label of the node its label names, if
+   that is smaller. The jump halves the remaining distance along a chain,
+   so a chain of n linked accounts settles in about log2(n) rounds instead
+   of n.
+
+The label table is checkpointed each round so the plan stays short.
 """
 
 from __future__ import annotations
@@ -28,13 +35,17 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str, key: str
     for _ in range(max_rounds):
         key_label = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         reach = links.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("cand"))
-        updated = (
-            labels.join(reach, "n", "left")
-            .select("n", "label", F.least("label", F.coalesce("cand", "label")).alias("new_label"))
+        spread = labels.join(reach, "n", "left").select(
+            "n", "label", F.least("label", F.coalesce("cand", "label")).alias("mid")
+        )
+        target = spread.select(F.col("n").alias("t"), F.col("mid").alias("t_label"))
+        jumped = (
+            spread.join(target, spread["mid"] == target["t"], "left")
+            .select("n", "label", F.least("mid", F.coalesce("t_label", "mid")).alias("new_label"))
             .checkpoint(eager=True)
         )
-        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
-        labels = updated.select("n", F.col("new_label").alias("label"))
+        changed = jumped.where(F.col("new_label") < F.col("label")).limit(1).count()
+        labels = jumped.select("n", F.col("new_label").alias("label"))
         if changed == 0:
             break
     else:

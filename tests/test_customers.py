@@ -99,3 +99,17 @@ def test_rfm_as_of_parameter(spark, odd):
     df = customers.rfm_scores_job(spark, odd, as_of=dt.date(2020, 1, 1))
     assert df.where("recency_days < 0").count() == 0
     assert {r.r_score for r in df.select("r_score").distinct().collect()} <= {1, 2, 3, 4, 5}
+
+
+def test_identity_clusters_settle_a_long_chain(spark):
+    # made-up accounts for the test: a chain where neighbours alternately share an e-mail and an address
+    n = 257
+    rows = []
+    for i in range(n):
+        email = f"user{(i + 1) // 2}@chain.test"
+        street = f"{i // 2} Chain Rd"
+        rows.append((1000 - i, email, street, "00001"))
+    df = spark.createDataFrame(rows, "customer_id long, customer_email string, customer_street string, customer_zipcode string")
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customers.customer_identity_clusters(df).collect()}
+    assert set(got.values()) == {(1000 - (n - 1), n)}
+    assert got == _brute_force_clusters(rows)
