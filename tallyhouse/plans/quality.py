@@ -143,24 +143,44 @@ def _assignments(bridge: DataFrame) -> DataFrame:
 def bridge_overlap_report(bridge: DataFrame) -> DataFrame:
     """Pairs of distinct assignments on one territory whose closed intervals share days.
 
-    Each assignment is expanded to its days and the expansions meet on
-    (territory, day): only pairs that really overlap are ever formed, and
-    the number of shared days falls out as the pair's row count.
+    Each assignment is expanded to the months it touches and the expansions
+    meet on (territory, month). A pair is kept only in the month where its
+    overlap begins, so every overlapping pair appears exactly once without a
+    de-duplicating shuffle, and candidates are limited to assignments active
+    in the same month instead of every pair on the territory.
     """
     a = _assignments(bridge)
-    days = a.withColumn("day", F.explode(F.sequence("comm_start_eff_date", "comm_end_eff_date")))
-    x = days.select(
-        "us_state_code_abbr", "day",
+    months = a.withColumn(
+        "month",
+        F.explode(
+            F.sequence(
+                F.trunc("comm_start_eff_date", "month"), F.trunc("comm_end_eff_date", "month"), F.expr("INTERVAL 1 MONTH")
+            )
+        ),
+    )
+    x = months.select(
+        "us_state_code_abbr", "month",
         F.col("employee_id").alias("employee_a"), F.col("comm_start_eff_date").alias("start_a"), F.col("comm_end_eff_date").alias("end_a"),
     )
-    y = days.select(
-        "us_state_code_abbr", "day",
+    y = months.select(
+        "us_state_code_abbr", "month",
         F.col("employee_id").alias("employee_b"), F.col("comm_start_eff_date").alias("start_b"), F.col("comm_end_eff_date").alias("end_b"),
     )
+    first_shared = F.greatest("start_a", "start_b")
+    last_shared = F.least("end_a", "end_b")
     before = F.struct("start_a", "employee_a", "end_a") < F.struct("start_b", "employee_b", "end_b")
-    pairs = x.join(y, ["us_state_code_abbr", "day"]).where(before)
-    return pairs.groupBy("us_state_code_abbr", "employee_a", "start_a", "end_a", "employee_b", "start_b", "end_b").agg(
-        F.count(F.lit(1)).cast("int").alias("overlap_days")
+    pairs = x.join(y, ["us_state_code_abbr", "month"]).where(
+        before & (first_shared <= last_shared) & (F.trunc(first_shared, "month") == F.col("month"))
+    )
+    return pairs.select(
+        "us_state_code_abbr",
+        "employee_a",
+        "start_a",
+        "end_a",
+        "employee_b",
+        "start_b",
+        "end_b",
+        (F.datediff(last_shared, first_shared) + 1).cast("int").alias("overlap_days"),
     )
 
 

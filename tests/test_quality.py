@@ -81,3 +81,31 @@ def test_quarantine_splits_into_clean_and_bad_tables(spark, odd, tmp_path):
     assert good + bad.count() == total
     assert bad.where("reason IS NULL").count() == 0
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(quality.QUARANTINE_RULES)
+
+
+def test_bridge_overlaps_match_brute_force(spark):
+    d = dt.date
+    rows = [
+        ("AA", 1, d(2016, 1, 1), d(2018, 12, 31)),
+        ("AA", 2, d(2018, 12, 31), d(2019, 3, 1)),  # shares exactly one day
+        ("AA", 3, d(2019, 3, 2), d(2019, 4, 1)),  # starts the day after 2 ends: no overlap with 2
+        ("AA", 1, d(2016, 1, 1), d(2018, 12, 31)),  # repeated row counts once
+        ("AA", 4, d(2016, 1, 1), d(2018, 12, 31)),  # same interval, other employee
+        ("BB", 1, d(2017, 5, 5), d(2017, 5, 4)),  # start after end: left out
+        ("BB", 2, d(2017, 1, 1), None),  # open: left out
+        ("aa ", 5, d(2016, 1, 1), d(2020, 1, 1)),  # other territory text
+    ]
+    df = spark.createDataFrame(rows, "us_state_code_abbr string, employee_id long, comm_start_eff_date date, comm_end_eff_date date")
+    got = sorted(tuple(r) for r in quality.bridge_overlap_report(df).collect())
+    a = sorted({r for r in rows if r[2] is not None and r[3] is not None and r[2] <= r[3]})
+    want = []
+    for i, x in enumerate(a):
+        for y in a[i + 1 :]:
+            if x[0] != y[0]:
+                continue
+            lo, hi = max(x[2], y[2]), min(x[3], y[3])
+            if lo <= hi:
+                p, q = sorted([x, y], key=lambda r: (r[2], r[1], r[3]))
+                want.append((x[0], p[1], p[2], p[3], q[1], q[2], q[3], (hi - lo).days + 1))
+    assert got == sorted(want)
+    assert len(got) == 3
