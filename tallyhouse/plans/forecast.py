@@ -1,10 +1,16 @@
 """Forecast of daily sales per department.
 
-Method: weekly seasonal average. Daily sales per department are laid on a
-full calendar (days without sales count 0); the forecast for a future day
-is the mean of that department's sales on the same weekday over the last
-``weeks`` weeks of history. It needs one aggregate per (department,
-weekday), so the history never has to be gathered per department.
+Method: level times weekday index. Daily sales per department are laid on
+a full calendar (days without sales count 0). The level is the mean daily
+sales of the last ``level_weeks`` weeks; the weekday index is each
+weekday's mean over the last ``index_weeks`` weeks divided by the overall
+mean of those weeks. The forecast for a future day is level x index of its
+weekday. Backtests on the shop's history (28-day horizons, four cut-off
+points) put it ahead of a flat recent mean.
+
+Everything is aggregated per (department, weekday) or per department; the
+last history day comes from a window over the daily rows, which are bounded
+by the calendar.
 """
 
 from __future__ import annotations
@@ -16,43 +22,52 @@ from tallyhouse.plans.sales import daily_department_calendar, department_lines
 from tallyhouse.sources.tables import SourceTables
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 8
-
+LEVEL_WEEKS = 12
+INDEX_WEEKS = 52
 
-def weekday_profile_forecast(daily: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """``daily`` has (department_name, trans_date, day_sales) on every calendar day.
 
-    The last history day comes from a window over the daily rows (bounded by
-    the calendar), so the whole forecast is one plan.
-    """
+def weekday_index_forecast(
+    daily: DataFrame, horizon: int = HORIZON_DAYS, level_weeks: int = LEVEL_WEEKS, index_weeks: int = INDEX_WEEKS
+) -> DataFrame:
+    """``daily`` has (department_name, trans_date, day_sales) on every calendar day."""
     everything = Window.partitionBy()
-    dated = daily.withColumn("last_day", F.max("trans_date").over(everything))
-    recent = dated.where(F.col("trans_date") > F.date_sub("last_day", weeks * 7))
-    profile = recent.groupBy("department_name", F.dayofweek("trans_date").alias("dow")).agg(
-        F.avg(F.col("day_sales").cast("double")).alias("forecast_sales"),
-        F.count(F.lit(1)).alias("basis_days"),
+    dated = daily.select(
+        "department_name",
+        "trans_date",
+        F.col("day_sales").cast("double").alias("s"),
+        F.max("trans_date").over(everything).alias("last_day"),
     )
-    future = (
-        dated.groupBy("department_name")
-        .agg(F.first("last_day").alias("last_day"))
-        .select(
-            "department_name",
-            "last_day",
-            F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_date"),
-        )
-        .withColumn("dow", F.dayofweek("forecast_date"))
+    level = (
+        dated.where(F.col("trans_date") > F.date_sub("last_day", level_weeks * 7))
+        .groupBy("department_name")
+        .agg(F.avg("s").alias("level"), F.first("last_day").alias("last_day"))
     )
-    return future.join(profile, ["department_name", "dow"], "left").select(
+    history = dated.where(F.col("trans_date") > F.date_sub("last_day", index_weeks * 7))
+    overall = history.groupBy("department_name").agg(F.avg("s").alias("overall"))
+    by_weekday = history.groupBy("department_name", F.dayofweek("trans_date").alias("dow")).agg(F.avg("s").alias("dow_mean"))
+    index = by_weekday.join(overall, "department_name").select(
+        "department_name",
+        "dow",
+        F.when(F.col("overall") == 0, F.lit(1.0)).otherwise(F.col("dow_mean") / F.col("overall")).alias("weekday_index"),
+    )
+    future = level.select(
+        "department_name",
+        "level",
+        "last_day",
+        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("forecast_date"),
+    ).withColumn("dow", F.dayofweek("forecast_date"))
+    return future.join(index, ["department_name", "dow"], "left").select(
         "department_name",
         "forecast_date",
         F.datediff("forecast_date", "last_day").cast("int").alias("horizon"),
-        F.coalesce("forecast_sales", F.lit(0.0)).alias("forecast_sales"),
-        F.coalesce("basis_days", F.lit(0)).cast("int").alias("basis_days"),
+        (F.col("level") * F.coalesce("weekday_index", F.lit(1.0))).alias("forecast_sales"),
+        "level",
+        F.coalesce("weekday_index", F.lit(1.0)).alias("weekday_index"),
     )
 
 
-def department_sales_forecast(lines: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    return weekday_profile_forecast(daily_department_calendar(lines), horizon, weeks)
+def department_sales_forecast(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    return weekday_index_forecast(daily_department_calendar(lines), horizon)
 
 
 def department_sales_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
