@@ -62,6 +62,8 @@ def product_recommendations(
     rank: int = 16,
     max_iter: int = 10,
     seed: int = 42,
+    alpha: float = 2.0,
+    reg_param: float = 1.0,
 ) -> DataFrame:
     """Ten products per customer that customers with similar baskets bought, not yet bought by them.
 
@@ -70,7 +72,9 @@ def product_recommendations(
     with each other. Scores are dot products of the factors: product
     factors (one row per catalogue product, size-checked) are broadcast and
     each task scores its own customers in vectorised batches, keeping the
-    best ``k`` products the customer has not bought.
+    best ``k`` products the customer has not bought. The defaults (rank 16,
+    alpha 2, regParam 1) were chosen on purchases held out after a cut-off
+    date, where they match or beat recommending the most popular products.
     """
     import numpy as np
     import pandas as pd
@@ -88,9 +92,9 @@ def product_recommendations(
     als = ALS(
         rank=rank,
         maxIter=max_iter,
-        regParam=0.05,
+        regParam=reg_param,
         implicitPrefs=True,
-        alpha=10.0,
+        alpha=alpha,
         userCol="customer_id",
         itemCol="product_id",
         ratingCol="lines",

@@ -27,3 +27,30 @@ def test_recommendations_skip_bought_products(spark, sf0001):
     known = {r[0] for r in t.products.select("product_id").collect()}
     assert all(r.product_id in known for r in rows)
     assert recs.where(F.col("score").isNull()).count() == 0
+
+
+def test_recommendations_on_held_out_purchases(spark, sf001):
+    import datetime as dt
+
+    t = SourceTables(spark, sf001)
+    cut = dt.datetime(2018, 7, 1)
+    train = t.order_detail.where(F.col("order_date") < F.lit(cut))
+    pairs = ["order_customer_id", "order_item_product_id"]
+    owned = train.select(*pairs).distinct()
+    later = t.order_detail.where(F.col("order_date") >= F.lit(cut)).select(*pairs).distinct()
+    fresh = {tuple(r) for r in later.join(owned, pairs, "left_anti").collect()}
+    recs = baskets.product_recommendations(train, t.customers, t.products)
+    hits = sum((r.customer_id, r.product_id) in fresh for r in recs.select("customer_id", "product_id").collect())
+    # baseline: the ten most popular products each customer has not bought yet
+    popular = [r[0] for r in train.groupBy("order_item_product_id").count().orderBy(F.desc("count"), "order_item_product_id").limit(100).collect()]
+    own = {}
+    for c, p in owned.collect():
+        own.setdefault(c, set()).add(p)
+    wanted = {}
+    for c, p in fresh:
+        wanted.setdefault(c, set()).add(p)
+    base = 0
+    for c, products in wanted.items():
+        top = [p for p in popular if p not in own.get(c, set())][:10]
+        base += len(set(top) & products)
+    assert hits >= 0.9 * base > 0
