@@ -113,3 +113,17 @@ def test_identity_clusters_settle_a_long_chain(spark):
     got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in customers.customer_identity_clusters(df).collect()}
     assert set(got.values()) == {(1000 - (n - 1), n)}
     assert got == _brute_force_clusters(rows)
+
+
+def test_kmeans_assigns_each_customer_to_its_nearest_centroid(spark, sf001):
+    import numpy as np
+
+    rows = customers.customer_segments_kmeans_job(spark, sf001).collect()
+    x = np.array(
+        [[np.log1p(r.frequency), np.log1p(float(r.spend)), np.log1p(max(r.recency_days, 0))] for r in rows], dtype=float
+    )
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    seg = np.array([r.segment for r in rows])
+    centres = np.array([x[seg == s].mean(axis=0) for s in sorted(set(seg))])
+    nearest = np.array(sorted(set(seg)))[np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)]
+    assert (nearest == seg).mean() >= 0.99
