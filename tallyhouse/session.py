@@ -29,21 +29,23 @@ def build_session(app_name: str = "tallyhouse", master: str | None = None, cores
         master = f"local[{cores}]"
     if master is not None:
         builder = builder.master(master)
-    shuffle_parts = os.environ.get("TALLYHOUSE_SHUFFLE_PARTITIONS", str(cores or 8))
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", shuffle_parts)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if master is not None and master.startswith("local"):
-        # one machine, one local file system: listing day folders from the driver
-        # beats a distributed listing job; clusters keep Spark's default
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        # one machine: as many shuffle partitions as cores (adaptive execution
+        # coalesces further), and listing day folders from the driver beats a
+        # distributed listing job; cluster sessions keep their own settings
+        shuffle_parts = os.environ.get("TALLYHOUSE_SHUFFLE_PARTITIONS", str(cores or 8))
+        builder = builder.config("spark.sql.shuffle.partitions", shuffle_parts).config(
+            "spark.sql.sources.parallelPartitionDiscovery.threshold", "100000"
+        )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+PUSHDOWN = {"pushDownPredicate": "true", "pushDownAggregate": "true", "pushDownLimit": "true"}
+
+
 def jdbc_scan(spark: SparkSession, url: str, table: str, props: dict[str, str] | None = None) -> DataFrame:
-    """Every row and column of a relational table, in one task."""
-    return spark.read.jdbc(url, table, properties=dict(props or {}))
+    """Every row and column of a relational table, in one task.
+
+    Filters, counts and limits on the result are sent to the database
+    (``pushDownAggregate``), so a reconciliation count does not move rows.
+    """
+    return spark.read.jdbc(url, table, properties={**PUSHDOWN, **dict(props or {})})
 
 
 def jdbc_bounds(spark: SparkSession, url: str, table: str, split_col: str, props: dict[str, str] | None = None):
@@ -39,7 +46,7 @@ def jdbc_split_scan(
         lowerBound=int(lo),
         upperBound=int(hi) + 1,
         numPartitions=n,
-        properties=dict(props or {}),
+        properties={**PUSHDOWN, **dict(props or {})},
     )
 
 
