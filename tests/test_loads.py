@@ -360,3 +360,25 @@ def test_staged_manifest_entry_and_text_table(spark, odd, tmp_path):
     assert [c.column_name for c in cols] == ["employee_id", "employee_name", "commission_rate"]
     assert not any(c.is_partition for c in cols) and cols[2].data_type == "decimal(8,2)"
     assert spark.table("employee_text_table").count() == t.employee.count()
+
+
+def test_materialize_twice_is_not_doubled(spark, sf0001, tmp_path):
+    from tallyhouse.plans.marts import order_totals
+
+    od = SourceTables(spark, sf0001).order_detail
+    path = str(tmp_path / "m")
+    first = wh.materialize(order_totals(od), "materialize_twice_test", path).count()
+    second = wh.materialize(order_totals(od), "materialize_twice_test", path).count()
+    assert first == second == order_totals(od).count()
+
+
+def test_audit_history_only_grows(spark, sf0001, tmp_path):
+    from tallyhouse.operators.reconcile import reconcile_tables
+
+    t = SourceTables(spark, sf0001)
+    path = str(tmp_path / "audit")
+    for run in (1, 2):
+        res = reconcile_tables({"employee": t.employee}, {"employee": t.employee}).select("table_name", "source_rows", "target_rows", "matches")
+        wh.audit_append(res, path, run_label=run)
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.run)
+    assert [r.run for r in rows] == [1, 2] and rows[0].checked_at <= rows[1].checked_at
