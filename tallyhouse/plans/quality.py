@@ -12,7 +12,8 @@ from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.money import to_money
 from tallyhouse.functions.status import CANONICAL_STATUSES, canonical_status, clean_status
 from tallyhouse.operators.dedupe import distinct_with_copies
-from tallyhouse.session import ensure_checkpoint_dir, new_run_dir
+from tallyhouse.session import new_run_dir
+from tallyhouse.sinks.warehouse import table_exists
 from tallyhouse.sources.tables import SourceTables
 
 AS_OF_DAY = dt.date(2017, 7, 1)
@@ -74,23 +75,27 @@ def classify_order_lines(order_detail: DataFrame, products: DataFrame, customers
     return lines.withColumn("reason", reason).drop("_pid", "_cid")
 
 
-def quarantine_order_lines(
-    order_detail: DataFrame, products: DataFrame, customers: DataFrame, clean_path: str, quarantine_path: str
-) -> DataFrame:
-    """Write good rows to ``clean_path`` and bad rows with their reason to ``quarantine_path``.
+def quarantine_order_lines(order_detail: DataFrame, products: DataFrame, customers: DataFrame, root: str) -> DataFrame:
+    """Write good rows to ``<root>/outcome=clean`` and bad rows with their reason to ``<root>/outcome=quarantine``.
 
-    The classified rows are checkpointed once, so the two writes do not
-    re-run the joins. Returns (order_item_id, updated_at, reason) for every
-    input row, read back from both tables.
+    One pass: the classified rows are written once, partitioned by outcome,
+    so each table is a folder of that single write and the joins run once.
+    Returns (order_item_id, updated_at, reason) for every input row, read
+    back from both tables.
     """
     spark = order_detail.sparkSession
-    ensure_checkpoint_dir(spark)
-    classified = classify_order_lines(order_detail, products, customers).checkpoint(eager=True)
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    good = spark.read.parquet(clean_path).select("order_item_id", "updated_at", F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(quarantine_path).select("order_item_id", "updated_at", "reason")
-    return good.unionByName(bad)
+    classified = classify_order_lines(order_detail, products, customers)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
+    schema = classified.schema
+    parts = []
+    for name in ("clean", "quarantine"):
+        path = f"{root}/outcome={name}"
+        if table_exists(spark, path):
+            parts.append(spark.read.schema(schema).parquet(path).select("order_item_id", "updated_at", "reason"))
+    if not parts:
+        return classified.select("order_item_id", "updated_at", "reason").where(F.lit(False))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, label: str, parent_label: str) -> DataFrame:
@@ -355,8 +360,7 @@ def normalize_order_status_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def quarantine_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
-    root = new_run_dir(spark, "quarantine")
-    return quarantine_order_lines(t.order_detail, t.products, t.customers, f"{root}/clean", f"{root}/quarantine")
+    return quarantine_order_lines(t.order_detail, t.products, t.customers, new_run_dir(spark, "quarantine"))
 
 
 def orphan_references_report_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,11 +73,13 @@ def test_assignment_history_touching_and_open(spark):
 
 def test_quarantine_splits_into_clean_and_bad_tables(spark, odd, tmp_path):
     t = SourceTables(spark, odd)
-    out = quality.quarantine_order_lines(t.order_detail, t.products, t.customers, str(tmp_path / "c"), str(tmp_path / "q"))
+    out = quality.quarantine_order_lines(t.order_detail, t.products, t.customers, str(tmp_path / "lines"))
     total = t.order_detail.count()
     assert out.count() == total
-    good = spark.read.parquet(str(tmp_path / "c")).count()
-    bad = spark.read.parquet(str(tmp_path / "q"))
+    good = spark.read.parquet(str(tmp_path / "lines" / "outcome=clean"))
+    assert good.where("reason IS NOT NULL").count() == 0
+    good = good.count()
+    bad = spark.read.parquet(str(tmp_path / "lines" / "outcome=quarantine"))
     assert good + bad.count() == total
     assert bad.where("reason IS NULL").count() == 0
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(quality.QUARANTINE_RULES)
