@@ -7,7 +7,8 @@ earlier attempt of the same batch, so a replayed batch cannot count twice.
 The result is the sum of the partials; because the rule looks only at the
 row itself, it does not depend on how the stream was cut into batches. A
 day is final once the stream has seen a row that arrived after its
-allowance ended.
+allowance ended; its on-time figures are then recorded once, by the batch
+that finalised it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.money import to_money
 from tallyhouse.schemas import MONEY_SUM
+from tallyhouse.sinks.warehouse import table_exists
 from tallyhouse.streaming.common import landing_stream, run_available
 
 LATENESS_DAYS = 2
@@ -38,11 +41,46 @@ def batch_partials(batch: DataFrame, lateness_days: int = LATENESS_DAYS) -> Data
     )
 
 
+def _write_batch(batch: DataFrame, batch_id: int, out: str, lateness_days: int = LATENESS_DAYS) -> None:
+    """Partial sums of one batch, then the days this batch finalises.
+
+    ``progress/batch_id=b`` holds the latest arrival seen up to batch b. A day
+    is final once that passes its allowance; the batch that first passes it
+    writes the day's sales and lines to ``final/batch_id=b``. On-time rows
+    arrive before that point, so these figures never change afterwards;
+    only the count of late rows can still grow. Every output of a batch is
+    written under its id and replaced if the batch runs again.
+    """
+    spark = batch.sparkSession
+    parts = batch_partials(batch, lateness_days)
+    parts.write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+    prev_seen = None
+    if batch_id > 0 and table_exists(spark, f"{out}/progress/batch_id={batch_id - 1}"):
+        prev_seen = spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").first()["seen"]
+    batch_seen = spark.read.parquet(f"{out}/partials/batch_id={batch_id}").agg(F.max("seen_until")).first()[0]
+    seen = max([v for v in (prev_seen, batch_seen) if v is not None], default=None)
+    spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
+    if seen is None:
+        return
+    deadline = F.to_timestamp_ntz(F.date_add("trans_date", 1 + lateness_days))
+    newly = deadline <= wall_clock(seen)
+    if prev_seen is not None:
+        newly = newly & (deadline > wall_clock(prev_seen))
+    done = (
+        spark.read.parquet(f"{out}/partials")
+        .where(F.col("batch_id") <= batch_id)
+        .where(newly)
+        .groupBy("trans_date")
+        .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"), F.sum("lines").cast("bigint").alias("lines"))
+    )
+    done.write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
+
+
 def start_daily_sales(
     spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str, files_per_batch: int | None = None
 ):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_partials(batch).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        _write_batch(batch, batch_id, out)
 
     stream = landing_stream(spark, landing, schema, files_per_batch)
     return (
@@ -63,15 +101,12 @@ def daily_sales(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def finalised_days(spark: SparkSession, out: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Days whose lateness allowance had passed by the latest arrival seen."""
-    parts = spark.read.parquet(f"{out}/partials")
-    seen = parts.agg(F.max("seen_until").alias("seen")).first()["seen"]
-    if seen is None:
-        return parts.select("trans_date").where(F.lit(False))
-    return parts.select("trans_date").distinct().where(
-        F.to_timestamp_ntz(F.date_add("trans_date", 1 + lateness_days)) <= F.lit(seen)
-    )
+def finalised_days(spark: SparkSession, out: str) -> DataFrame:
+    """Days whose lateness allowance has passed, with their final on-time sales and lines."""
+    path = f"{out}/final"
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "trans_date date, sales decimal(18,2), lines long, batch_id long")
+    return spark.read.parquet(path)
 
 
 def daily_sales_until_caught_up(

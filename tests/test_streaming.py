@@ -89,3 +89,19 @@ def test_status_changes_replayed_batch_emits_the_same(spark, odd, tmp_path):
     process_batch(late, 1, f"{one}/events", f"{one}/_state")  # the same batch again after a restart
     process_batch(src, 0, f"{two}/events", f"{two}/_state")
     assert _rows(read_events(spark, one)) == _rows(read_events(spark, two))
+
+
+def test_finalised_days_hold_their_final_figures(spark, sf0001, tmp_path):
+    from tallyhouse.streaming.daily_sales import finalised_days
+
+    src = SourceTables(spark, sf0001).order_detail
+    landing = str(tmp_path / "landing")
+    _land(src, landing, CUTS)
+    out = str(tmp_path / "o")
+    result = daily_sales_until_caught_up(spark, landing, ORDER_DETAIL, out, str(tmp_path / "ck"), files_per_batch=1)
+    final = {r.trans_date: (r.sales, r.lines) for r in finalised_days(spark, out).collect()}
+    whole = {r.trans_date: (r.sales, r.lines) for r in result.collect()}
+    assert final and len(final) == finalised_days(spark, out).select("trans_date").distinct().count()
+    assert all(whole[d] == v for d, v in final.items())
+    last_arrival = src.agg(F.max("updated_at")).first()[0]
+    assert all(d + dt.timedelta(days=3) <= last_arrival.date() + dt.timedelta(days=1) for d in final)
