@@ -121,3 +121,12 @@ def test_interval_join_with_keys(spark):
 def test_limit_rows_orders_before_capping(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
     assert [r.x for r in marts.limit_rows(df, 2, [F.col("x")]).collect()] == [1, 2]
+
+
+def test_large_ordered_cap_uses_distributed_ranking(spark, monkeypatch):
+    df = spark.range(0, 3000).select(((F.col("id") * 37) % 1000).alias("k"), F.col("id"))
+    order = [F.col("k").asc(), F.col("id").asc()]
+    want = [tuple(r) for r in df.orderBy(*order).limit(500).collect()]
+    monkeypatch.setattr(marts, "TOP_K_ROWS_IN_ONE_TASK", 10)
+    got = sorted(tuple(r) for r in marts.limit_rows(df, 500, order).collect())
+    assert got == sorted(want)
