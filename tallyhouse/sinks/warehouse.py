@@ -87,7 +87,8 @@ def _empty_partitions(
     protocol does the replacing.
     """
     view = f"_tallyhouse_target_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE TEMPORARY VIEW {view} ({_sql_columns(schema)}) USING parquet OPTIONS (path '{path}')")
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TEMPORARY VIEW {view} ({_sql_columns(schema)}) USING parquet OPTIONS (path '{quoted}')")
     data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != partition_col)
     try:
         for day in days:
