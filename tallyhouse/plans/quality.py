@@ -339,9 +339,76 @@ def duplicate_rates_by_day(order_detail: DataFrame) -> DataFrame:
     )
 
 
+def customer_state_quality(customers: DataFrame, state_codes: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per raw customer state spelling: accounts, the normalised code, and whether it is a known and an assigned territory.
+
+    Explains which buyers fall outside territory commission and territory
+    sales. The two lookups are distinct code lists, one row per code.
+    """
+    per_raw = customers.groupBy(F.col("customer_state").alias("raw_state")).agg(F.count(F.lit(1)).alias("accounts"))
+    norm = F.upper(F.trim("raw_state"))
+    known = state_codes.select(F.upper(F.trim("us_state_code_abbr")).alias("code")).distinct().withColumn("known", F.lit(True))
+    assigned = bridge.select(F.upper(F.trim("us_state_code_abbr")).alias("code")).distinct().withColumn("assigned", F.lit(True))
+    with_code = per_raw.withColumn("state", F.when((norm.isNull()) | (norm == ""), F.lit(None)).otherwise(norm))
+    return (
+        with_code.join(known, with_code["state"] == known["code"], "left")
+        .drop("code")
+        .join(assigned, with_code["state"] == assigned["code"], "left")
+        .select(
+            "raw_state",
+            "state",
+            "accounts",
+            F.coalesce("known", F.lit(False)).alias("known_territory"),
+            F.coalesce("assigned", F.lit(False)).alias("assigned_territory"),
+        )
+    )
+
+
+def commission_coverage_by_day(order_detail: DataFrame, employee: DataFrame, bridge: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Per business day: order totals, and how many of them meet at least one named assignment in force.
+
+    Days whose totals meet no assignment earn no commission at all, for
+    instance where the bridge has a gap; they show as uncovered.
+    """
+    from tallyhouse.operators.interval_join import expand_intervals, date_bounds
+    from tallyhouse.operators.lookups import named_assignments
+    from tallyhouse.plans.marts import order_totals
+
+    totals = order_totals(order_detail).where(F.col("trans_date").isNotNull())
+    lo, hi = date_bounds(order_detail, "trans_date")
+    assignments = named_assignments(employee, bridge, state_codes)
+    if lo is None:
+        active = assignments.select(F.lit(None).cast("date").alias("trans_date"), F.lit(0).alias("assignments")).where(F.lit(False))
+    else:
+        active = (
+            expand_intervals(assignments, "comm_start_eff_date", "comm_end_eff_date", lo, hi, "trans_date")
+            .groupBy("trans_date")
+            .agg(F.count(F.lit(1)).alias("assignments"))
+        )
+    per_day = totals.groupBy("trans_date").agg(F.count(F.lit(1)).alias("order_totals"))
+    # one row per calendar day on each side
+    return per_day.join(active, "trans_date", "left").select(
+        "trans_date",
+        "order_totals",
+        F.coalesce("assignments", F.lit(0)).cast("bigint").alias("assignments_in_force"),
+        F.when(F.coalesce("assignments", F.lit(0)) > 0, F.col("order_totals")).otherwise(F.lit(0)).cast("bigint").alias("covered_totals"),
+        F.when(F.coalesce("assignments", F.lit(0)) == 0, F.col("order_totals")).otherwise(F.lit(0)).cast("bigint").alias("uncovered_totals"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def customer_state_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return customer_state_quality(t.customers, t.us_state_codes, t.us_state_reg_emp_br)
+
+
+def commission_coverage_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return commission_coverage_by_day(t.order_detail, t.employee, t.us_state_reg_emp_br, t.us_state_codes)
+
+
 def booking_lag_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return booking_lag_by_month(SourceTables(spark, source_dir).order_detail)
 
@@ -531,3 +598,28 @@ SELECT r.trans_date, CAST(r.rows AS BIGINT), r.distinct_rows, CAST(r.repeated_ro
        r.repeated_rows / r.rows AS repeat_share
 FROM r JOIN v ON r.trans_date IS NOT DISTINCT FROM v.trans_date
 """
+
+CUSTOMER_STATE_QUALITY_SQL = """
+WITH r AS (SELECT customer_state AS raw_state, COUNT(*) AS accounts FROM customers GROUP BY customer_state),
+n AS (SELECT raw_state, CASE WHEN raw_state IS NULL OR trim(raw_state) = '' THEN NULL ELSE upper(trim(raw_state)) END AS state, accounts FROM r)
+SELECT raw_state, state, accounts,
+       state IN (SELECT upper(trim(us_state_code_abbr)) FROM us_state_codes) IS TRUE AS known_territory,
+       state IN (SELECT upper(trim(us_state_code_abbr)) FROM us_state_reg_emp_br) IS TRUE AS assigned_territory
+FROM n
+"""
+
+COMMISSION_COVERAGE_BY_DAY_SQL = """
+WITH totals AS (SELECT DISTINCT order_id, order_status, trans_date FROM order_detail WHERE trans_date IS NOT NULL),
+named AS (
+  SELECT DISTINCT e.employee_name, CAST(e.commission_rate AS DECIMAL(8,2)) AS commission_rate,
+         b.us_state_code_abbr, b.comm_start_eff_date, b.comm_end_eff_date
+  FROM us_state_reg_emp_br b JOIN employee e ON e.employee_id = b.employee_id
+  JOIN us_state_codes s ON s.us_state_code_abbr = b.us_state_code_abbr),
+days AS (SELECT trans_date, COUNT(*) AS order_totals FROM totals GROUP BY trans_date),
+act AS (SELECT d.trans_date, COUNT(n.employee_name) AS a FROM days d
+        LEFT JOIN named n ON d.trans_date BETWEEN n.comm_start_eff_date AND n.comm_end_eff_date GROUP BY d.trans_date)
+SELECT d.trans_date, d.order_totals, act.a AS assignments_in_force,
+       CASE WHEN act.a > 0 THEN d.order_totals ELSE 0 END AS covered_totals,
+       CASE WHEN act.a = 0 THEN d.order_totals ELSE 0 END AS uncovered_totals
+FROM days d JOIN act USING (trans_date)
+"""

@@ -19,6 +19,8 @@ NAMES = [
     "territory_assignment_history",
     "booking_lag_by_month",
     "duplicate_rates_by_day",
+    "customer_state_quality",
+    "commission_coverage_by_day",
 ]
 
 
