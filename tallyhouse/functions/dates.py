@@ -18,7 +18,7 @@ def as_date(value: str | dt.date | None) -> dt.date | None:
 def parse_date(col: Column | str) -> Column:
     """Trimmed 'yyyy-MM-dd' text to a date; malformed text gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(F.trim(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(c), "yyyy-MM-dd")
 
 
 def format_date(col: Column | str) -> Column:
