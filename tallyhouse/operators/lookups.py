@@ -7,7 +7,6 @@ table meets a single pre-joined lookup in one join instead of three.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_money
 
@@ -59,9 +58,6 @@ def named_assignments(employee: DataFrame, bridge: DataFrame, state_codes: DataF
     )
 
 
-def normalized_state(col: str) -> F.Column:
-    """Territory text compared case- and space-insensitively."""
-    return F.upper(F.trim(F.col(col)))
 
 
 def union_snapshots(*snapshots: DataFrame) -> DataFrame:
