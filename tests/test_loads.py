@@ -382,3 +382,19 @@ def test_audit_history_only_grows(spark, sf0001, tmp_path):
         wh.audit_append(res, path, run_label=run)
     rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.run)
     assert [r.run for r in rows] == [1, 2] and rows[0].checked_at <= rows[1].checked_at
+
+
+def test_incremental_restart_after_a_torn_commit(spark, sf0001, tmp_path):
+    od = SourceTables(spark, sf0001).order_detail
+    path = str(tmp_path / "inc")
+    wh.load_partitioned(od.where("trans_date <= '2018-06-30'"), path, "trans_date")
+    # a run for [07-01, 12-31] noted its start, then stopped after committing only the later days
+    loads._journal(spark, path + "_journal", "stopped-run", D(2018, 7, 1), D(2018, 12, 31), "started")
+    wh.load_partitioned(od.where("trans_date BETWEEN '2018-09-01' AND '2018-12-31'"), path, "trans_date", "append")
+    first, last, src_n, tgt_n = loads.incremental_load(od, path, "trans_date", D(2018, 12, 31), ORDER_DETAIL)
+    assert first == D(2018, 7, 1) and src_n == tgt_n
+    back = spark.read.schema(ORDER_DETAIL).parquet(path).select(*od.columns)
+    want = od.where("trans_date <= '2018-12-31'")
+    assert back.count() == want.count()
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    assert loads.incremental_load(od, path, "trans_date", D(2018, 12, 31), ORDER_DETAIL) == (None, None, 0, 0)
