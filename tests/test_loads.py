@@ -398,3 +398,12 @@ def test_incremental_restart_after_a_torn_commit(spark, sf0001, tmp_path):
     assert back.count() == want.count()
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     assert loads.incremental_load(od, path, "trans_date", D(2018, 12, 31), ORDER_DETAIL) == (None, None, 0, 0)
+
+
+def test_split_scans_reject_zero_ranges(spark, sf0001):
+    from tallyhouse.sources.jdbc import jdbc_split_scan
+
+    with pytest.raises(ValueError):
+        jdbc_split_scan(spark, "jdbc:none://unused", "order_detail", "order_id", 0)
+    with pytest.raises(ValueError):
+        range_split_scan(SourceTables(spark, sf0001).order_detail, "order_id", 0)
