@@ -26,10 +26,10 @@ def _brute_force_clusters(rows):
     def keys(r):
         cid, email, street, zipcode = r
         out = set()
-        if email is not None and email.strip().lower() != "":
-            out.add(("e", email.strip().lower()))
+        if email is not None and email.strip(" ") != "":
+            out.add(("e", email.strip(" ").lower()))
         if street is not None and zipcode is not None:
-            out.add(("a", street.strip().lower(), zipcode.strip()))
+            out.add(("a", street.strip(" ").lower(), zipcode.strip(" ")))
         return out
 
     ks = {r[0]: keys(r) for r in rows}
@@ -115,6 +115,17 @@ def test_identity_clusters_settle_a_long_chain(spark):
     assert got == _brute_force_clusters(rows)
 
 
+def test_identity_clusters_keep_street_and_zipcode_apart(spark):
+    # made-up accounts for the test: a bar in the street, a tab in the e-mail
+    rows = [
+        (1, "a@x.test", "5 elm|2", "9"),
+        (2, "\ta@x.test", "5 elm", "2|9"),
+    ]
+    df = spark.createDataFrame(rows, "customer_id long, customer_email string, customer_street string, customer_zipcode string")
+    got = {r.customer_id: r.cluster_id for r in customers.customer_identity_clusters(df).collect()}
+    assert got == {1: 1, 2: 2}
+
+
 def test_kmeans_assigns_each_customer_to_its_nearest_centroid(spark, sf001):
     import numpy as np
 
