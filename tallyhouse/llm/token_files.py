@@ -46,7 +46,7 @@ def id_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> D
             row = [first, len(ids), wide, np.concatenate(docs_).astype("<i8").tobytes(), lengths.astype("<u4").tobytes(), packed]
             return pa.RecordBatch.from_pylist([dict(zip(["first", "n", "wide", "doc_ids", "lengths", "ids"], row))], schema)
 
-        for batch in slices(batches, "text", 2 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             ids, lengths = text_encoder(tokenizer).encode(batch["text"])
             ids_.append(np.insert(ids, np.cumsum(lengths), np.uint32(end_id)))
             lengths_.append(lengths + 1)

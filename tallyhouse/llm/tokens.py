@@ -22,9 +22,9 @@ WHOLE = r"\pM|<\|"
 
 
 class TextEncoder:
-    """Encodes Arrow arrays of texts; ``max_words`` bounds the memory of encoded words."""
+    """Encodes Arrow arrays of texts. Beyond ``max_words`` remembered words, the longest unused half is forgotten."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -32,15 +32,24 @@ class TextEncoder:
         self.max_words = max_words
         parts = [i for word in ("ab", ",", "c", "d", ".") for i in self._plain([word])[0]]
         self.by_words = parts == self._plain(["Ab,  C\nd."])[0]
-        self._forget()
+        self.number: dict[str, int] = {}
+        self.ids = np.empty(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+        self.used = np.empty(0, np.int64)  # the last call that needed the word
+        self.calls = 0
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        kept = np.sort(np.argsort(-self.used, kind="stable")[: self.max_words // 2])
+        lengths = np.diff(self.ends)
+        remains = np.zeros(len(lengths), bool)
+        remains[kept] = True
+        self.number = {w: i for i, w in enumerate(w for w, there in zip(self.number, remains.tolist()) if there)}
+        self.ids = self.ids[np.repeat(remains, lengths)]
+        self.ends = np.concatenate([[0], np.cumsum(lengths[kept])])
+        self.used = self.used[kept]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after the other, and how many each text has. A null text has none."""
@@ -80,7 +89,11 @@ class TextEncoder:
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
             self.ids = np.concatenate([self.ids, flat])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            self.used = np.concatenate([self.used, np.zeros(len(new), np.int64)])
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.calls += 1
+        self.used[numbers] = self.calls
+        return numbers
 
 
 @lru_cache(maxsize=2)
