@@ -24,23 +24,25 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import read_table, slices
 from tallyhouse.session import written
 
-#: Cyrillic and Greek letters that look like the Latin ones below them.
+#: Cyrillic and Greek letters, and the Latin ones they look like.
 LOOKALIKES = str.maketrans(
     "авеіјкмнорѕтухѵԁգһӏαβεικνορτυχ",
     "abeijkmhopstyxvdqhlabeikvoptux",
 )
 #: Digits and signs written for letters.
 LEET = str.maketrans("013457@$", "oieastas")
-SPACES = str.maketrans({c: " " for c in map(chr, range(128)) if not c.isalnum()})
+#: Characters without width, which can hide inside a word.
+INVISIBLE = dict.fromkeys([0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF])
+SPACES = {c: " " for c in range(128) if not chr(c).isalnum()}
+FOLDED = SPACES | INVISIBLE | LOOKALIKES | LEET
 LONGEST = 10
 
 
 def fold(text: str) -> str:
-    """Lower case with look-alikes and digits undone, single words after one space each."""
-    text = text.lower()
-    if not text.isascii():
-        text = "".join(c for c in unicodedata.normalize("NFKC", text) if c not in "­​‌‍⁠﻿").translate(LOOKALIKES)
-    return " " + " ".join(text.translate(LEET).translate(SPACES).split())
+    """Lower case with look-alikes and digits undone, and one space before every word."""
+    if not unicodedata.is_normalized("NFKC", text):
+        text = unicodedata.normalize("NFKC", text)
+    return " " + " ".join(text.lower().translate(FOLDED).split())
 
 
 @dataclass
@@ -84,10 +86,13 @@ class Lexicon:
 def learn_lexicon(labelled: DataFrame, min_docs: int = 3, min_odds: float = 3.0, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """A lexicon from (text, toxic) rows, which should be a bounded sample.
 
-    A beginning of words is kept when at least ``min_docs`` toxic documents
-    have it, its log odds reach ``min_odds``, and no longer one occurs in as
-    many toxic documents. Words that begin with an entry but are at home in
-    clean documents become exceptions, besides those given.
+    A beginning of words qualifies when at least ``min_docs`` toxic documents
+    have it and its log odds reach ``min_odds``. Of beginnings that continue
+    each other, the one that tells the classes apart best is kept. Words that
+    begin with an entry but are at home in clean documents become exceptions,
+    besides those given. Documents with the same longest word are taken for
+    copies and count once; else every word of a toxic text with many copies
+    would look toxic.
     """
 
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +105,25 @@ def learn_lexicon(labelled: DataFrame, min_docs: int = 3, min_odds: float = 3.0,
         yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.string()), *(pa.array([c[p] for p in phrases], pa.int64()) for c in counts)], ["phrase", "clean", "toxic"])
 
     labelled = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int"))
+    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
+    labelled = written(labelled.withColumn("longest", longest).dropDuplicates(["longest", "toxic"]).drop("longest"), "labelled")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     counted = labelled.mapInArrow(beginnings, "phrase string, clean long, toxic long").groupBy("phrase").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     found = {r["phrase"]: r for r in counted.where(F.col("toxic") >= min_docs).withColumn("odds", odds).collect()}
-    good = {p: r["odds"] for p, r in found.items() if r["odds"] >= min_odds}
-    same = {p[:-1] for p in good if len(p) > 4 and p[:-1] in good and found[p[:-1]]["toxic"] == found[p]["toxic"]}
-    weights = {p: w for p, w in good.items() if p not in same}
-    weights = {p: w for p, w in weights.items() if not any(p[:n] in weights for n in range(4, len(p)))}  # the beginning says it already
+
+    def told_apart(row) -> float:
+        """The log likelihood ratio of the phrase's share in each class against its share overall."""
+        overall = (row["toxic"] + row["clean"]) / (n_toxic + n_clean)
+        return sum(n * math.log(n / size / overall) for n, size in ((row["toxic"], n_toxic), (row["clean"], n_clean)) if n)
+
+    weights: dict[str, float] = {}
+    begun: set[str] = set()  # all beginnings of the entries
+    for phrase in sorted((p for p, r in found.items() if r["odds"] >= min_odds), key=lambda p: (-told_apart(found[p]), -len(p), p)):
+        if phrase not in begun and not any(phrase[:n] in weights for n in range(4, len(phrase))):
+            weights[phrase] = found[phrase]["odds"]
+            begun.update(phrase[:n] for n in range(4, len(phrase) + 1))
     at_home = tuple(p for p, r in found.items() if r["odds"] < 0 and any(p[:n] in weights for n in range(4, len(p))))
     lexicon = Lexicon(weights, exceptions + at_home)
 
