@@ -8,10 +8,12 @@ Only entries that can reach the wanted similarity are worth computing:
    and counts how common each hashed column is. Documents with equal sets are
    linked to the first of them, which stands for them from then on.
 2. *Heads.* Two sets of similarity t share at least t times either size, so
-   they must share a column among the rarest (1 - t) * size + 1 of each. Only
-   these head columns are multiplied.
-3. *Stars.* In each head column every document is paired with the column's
-   first. The products of these pairs are counted exactly, block by block:
+   they must share k columns among the rarest (1 - t) * size + k of each. Only
+   these head columns are multiplied, and pairs that share fewer than k of
+   them are discarded. k is a twentieth of the smaller size, plus one.
+3. *Stars.* In each head column every document is paired with the one whose
+   n-grams are the most common, which of edited copies is the text they were
+   made from. The products of these pairs are counted exactly, block by block:
    a first document's row against up to ``BLOCK`` others.
 4. *Rest.* Documents in one component need no further link between them. What
    remains are pairs of a head column in different components, within the
@@ -36,9 +38,10 @@ from tallyhouse.llm.tables import read_table, slices
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import written
 
-SLOT_BITS = 20  # columns are counted in 2 ** SLOT_BITS slots, a fixed size whatever the corpus
-PART_SLOTS = 1 << 14
+SLOT_BITS = 22  # columns are counted in 2 ** SLOT_BITS slots, a fixed size whatever the corpus
+PART_SLOTS = 1 << 16
 BLOCK = 1000
+K_PART = 20
 
 
 def profiles(docs: DataFrame, size: int) -> DataFrame:
@@ -56,7 +59,7 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
             none = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *map(pa.array, prints), *none], names)
         for part in np.unique(np.flatnonzero(total) // PART_SLOTS).tolist():
-            counts = zlib.compress(total[part * PART_SLOTS : (part + 1) * PART_SLOTS].astype("<i8").tobytes(), 1)
+            counts = zlib.compress(total[part * PART_SLOTS : (part + 1) * PART_SLOTS].astype("<i4").tobytes(), 1)
             row = [pa.nulls(1, pa.int64())] * 4 + [pa.array([part], pa.int32()), pa.array([counts], pa.binary())]
             yield pa.RecordBatch.from_arrays(row, names)
 
@@ -71,7 +74,7 @@ def column_counts(counts: DataFrame) -> np.ndarray:
         total = np.zeros(PART_SLOTS, np.int64)
         for batch in rows:
             for counts in batch["counts"].to_pylist():
-                total += np.frombuffer(zlib.decompress(counts), "<i8")
+                total += np.frombuffer(zlib.decompress(counts), "<i4")
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
     total = np.zeros(1 << SLOT_BITS, np.int64)
@@ -81,22 +84,24 @@ def column_counts(counts: DataFrame) -> np.ndarray:
 
 
 def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, columns): the rarest columns of each document, as many as a linked document must meet."""
+    """(doc_id, n, usual, columns): the rarest columns of each document, and how common its columns are on average."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns, n = [], []
+            columns, n, usual = [], [], []
             for s in shingle_sets(batch["text"], size):
                 least = -(-percent * len(s) // 100)
-                order = np.argsort(shared.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], kind="stable")
-                columns.append(s[order[: len(s) - least + 1]] if len(s) else s)
+                counts = shared.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+                order = np.argsort(counts, kind="stable")
+                usual.append(float(np.log1p(counts).mean()) if len(s) else 0.0)
+                columns.append(s[order[: len(s) - least + 1 + len(s) // K_PART]] if len(s) else s)
                 n.append(len(s))
             ends = np.cumsum([0, *map(len, columns)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(columns).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), lists], ["doc_id", "n", "columns"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(usual, pa.float64()), lists], ["doc_id", "n", "usual", "columns"])
 
-    return docs.mapInArrow(heads, "doc_id long, n long, columns array<long>")
+    return docs.mapInArrow(heads, "doc_id long, n long, usual double, columns array<long>")
 
 
 def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -163,13 +168,17 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     )
 
     heads = head_columns(docs, size, percent, column_counts(found.where("part is not null")))
-    columns = heads.join(copies, "doc_id", "left_anti").select("doc_id", "n", F.explode("columns").alias("column"))
+    columns = heads.join(copies, "doc_id", "left_anti").select("doc_id", "n", "usual", F.explode("columns").alias("column"))
     column = "partition by column"
-    shared = columns.select("*", F.expr(f"min(struct(doc_id, n)) over ({column})").alias("f"), F.expr(f"max(doc_id) over ({column})").alias("last"))
-    shared = written(shared.where("f.doc_id < last").select("column", "doc_id", "n", F.col("f.doc_id").alias("first"), F.col("f.n").alias("first_n")), "heads")
+    shared = columns.select(
+        "*", F.expr(f"max(struct(usual, doc_id, n)) over ({column})").alias("f"), F.expr(f"min(doc_id) over ({column}) < max(doc_id) over ({column})").alias("met")
+    )
+    shared = written(shared.where("met").select("column", "doc_id", "n", F.col("f.doc_id").alias("first"), F.col("f.n").alias("first_n")), "heads")
 
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
-    stars = shared.where("doc_id <> first").where(near.format("n", "first_n")).select("doc_id", "first").distinct()
+    enough = F.col("shared") > F.floor(F.col("n") / K_PART)
+    stars = shared.where("doc_id <> first").where(near.format("n", "first_n")).groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "first_n")).alias("n"))
+    stars = written(stars.where(enough).select("doc_id", "first"), "stars")
     links = linked(docs, stars, size, percent)
 
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -180,9 +189,11 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     rest = (
         a.join(b, (F.col("a.column") == F.col("b.column")) & (F.col("a.component") < F.col("b.component")))
         .where(near.format("a.n", "b.n"))
-        .where("a.doc_id <> a.first and b.doc_id <> b.first")  # those pairs were the stars
-        .select(F.col("a.doc_id").alias("doc_id"), F.col("b.doc_id").alias("first"))
-        .distinct()
+        .groupBy(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("first"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.n", "b.n")).alias("n"))
+        .where(enough)
+        .join(stars, ["doc_id", "first"], "left_anti")  # counted already
+        .select("doc_id", "first")
     )
     more = linked(docs, rest, size, percent)
 
