@@ -226,21 +226,23 @@ def high_water_mark(spark: SparkSession, path: str, col: str, schema: T.StructTy
 JOURNAL_SCHEMA = "run_id string, first_day date, last_day date, state string, at timestamp"
 
 
-def _unfinished_start(spark: SparkSession, journal: str) -> dt.date | None:
-    """Earliest first day among runs that started after the last finished run and never finished.
+def _unfinished_start(spark: SparkSession, journal: str) -> tuple[bool, dt.date | None]:
+    """Whether runs started after the last finished run and never finished, and the earliest first day among them.
 
-    A finished run covers everything an earlier unfinished run had started
+    The day is None when one of them was a first load, which begins with the
+    source's first day. A finished run covers everything an earlier unfinished run had started
     (it began at or before that run's first day), so only later ones count.
     """
     if not table_exists(spark, journal):
-        return None
+        return False, None
     rows = spark.read.schema(JOURNAL_SCHEMA).parquet(journal)
     done = rows.where(F.col("state") == "done")
     last_done = done.agg(F.max("at")).first()[0]
     open_runs = rows.where(F.col("state") == "started").join(done.select("run_id"), "run_id", "left_anti")
     if last_done is not None:
         open_runs = open_runs.where(F.col("at") > F.lit(last_done))
-    return open_runs.agg(F.min("first_day")).first()[0]
+    runs, dated, first = open_runs.agg(F.count(F.lit(1)), F.count("first_day"), F.min("first_day")).first()
+    return runs > 0, first if runs == dated else None
 
 
 def _journal(spark: SparkSession, journal: str, run_id: str, first: dt.date | None, last: dt.date, state: str) -> None:
@@ -249,19 +251,28 @@ def _journal(spark: SparkSession, journal: str, run_id: str, first: dt.date | No
 
 
 def incremental_load(
-    source: DataFrame, path: str, col: str, as_of: dt.date, schema: T.StructType, journal: str | None = None
+    source: DataFrame,
+    path: str,
+    col: str,
+    as_of: dt.date,
+    schema: T.StructType,
+    journal: str | None = None,
+    then: Callable[[dt.date | None, dt.date], None] | None = None,
 ) -> tuple[dt.date | None, dt.date | None, int, int]:
     """Load source days after the target's high-water mark up to ``as_of``.
 
     Returns (first day, last day, source rows, target rows) of the loaded
-    range, or (None, None, 0, 0) when the target is already current. The
+    range, or (None, None, 0, 0) when the source has nothing new, in which
+    case nothing is written. The
     days are written by dynamic partition overwrite, so loading a day twice
     replaces it instead of doubling it. Each run notes its range in a small
     append-only journal (``<path>_journal`` by default) before writing and
     again when reconciled; a run that starts after one that never finished
     reloads from that run's first day, so a stop part-way through a commit
-    cannot leave a gap below the high-water mark. NULL days are never
-    loaded; late rows for loaded days need a reload.
+    cannot leave a gap below the high-water mark. ``then`` is called with the
+    loaded range once it is reconciled; only after it the run counts as
+    finished, so work that depends on the load is made up for after a stop.
+    NULL days are never loaded; late rows for loaded days need a reload.
     """
     import uuid
 
@@ -269,16 +280,18 @@ def incremental_load(
     journal = journal or f"{path.rstrip('/')}_journal"
     hwm = high_water_mark(spark, path, col, schema)
     first = None if hwm is None else hwm + dt.timedelta(days=1)
-    unfinished = _unfinished_start(spark, journal)
-    if unfinished is not None:
-        first = unfinished if first is None else min(first, unfinished)
+    unfinished, from_day = _unfinished_start(spark, journal)
+    if unfinished:
+        first = None if first is None or from_day is None else min(first, from_day)
     if first is not None and first > as_of:
         return None, None, 0, 0
-    run_id = uuid.uuid4().hex
-    _journal(spark, journal, run_id, first, as_of, "started")
     rows = source.where(F.col(col).isNotNull() & (F.col(col) <= F.lit(as_of)))
     if first is not None:
         rows = rows.where(F.col(col) >= F.lit(first))
+    if rows.isEmpty():
+        return None, None, 0, 0
+    run_id = uuid.uuid4().hex
+    _journal(spark, journal, run_id, first, as_of, "started")
     (
         partition_last(rows, col)
         .hint("rebalance", col)
@@ -294,6 +307,8 @@ def incremental_load(
     src_n, tgt_n = _counts({"range": (rows, back)})["range"]
     if src_n != tgt_n:
         raise LoadValidationError(f"incremental range: source {src_n} rows, target {tgt_n}")
+    if then is not None:
+        then(first, as_of)
     _journal(spark, journal, run_id, first, as_of, "done")
     return first, as_of, src_n, tgt_n
 

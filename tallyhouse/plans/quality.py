@@ -14,7 +14,7 @@ from tallyhouse.functions.status import CANONICAL_STATUSES, canonical_status, cl
 from tallyhouse.operators.dedupe import distinct_with_copies
 from tallyhouse.session import new_run_dir
 from tallyhouse.sinks.warehouse import table_exists
-from tallyhouse.sources.tables import SourceTables
+from tallyhouse.sources.tables import SourceTables, source_path
 
 AS_OF_DAY = dt.date(2017, 7, 1)
 LATE_GRACE_DAYS = 1
@@ -442,6 +442,29 @@ def territory_assignment_history_job(spark: SparkSession, source_dir: str) -> Da
     return territory_assignment_history(SourceTables(spark, source_dir).us_state_reg_emp_br)
 
 
+def bridge_snapshot_diff(snapshots: DataFrame) -> DataFrame:
+    """Assignments added, removed or given another end from one snapshot to the next.
+
+    Repeated rows, ids and regions make no difference: within a snapshot, an
+    assignment is a territory, an employee and a first day, and its end is the
+    latest of its rows, an open one being the latest of all.
+    """
+    key = ["us_state_code_abbr", "employee_id", "comm_start_eff_date"]
+    open_end = F.count_if(F.col("comm_end_eff_date").isNull()) > 0
+    ends = snapshots.groupBy("snapshot_date", *key).agg(F.when(~open_end, F.max("comm_end_eff_date")).alias("end"))
+    days = snapshots.select("snapshot_date").distinct()  # one row per snapshot taken
+    following = days.withColumn("next_date", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))).where("next_date is not null")
+    old = ends.join(following, "snapshot_date").select(F.col("next_date").alias("snapshot_date"), *key, F.col("end").alias("old_end"), F.lit(1).alias("was"))
+    new = ends.join(following.select(F.col("next_date").alias("snapshot_date")), "snapshot_date").withColumnRenamed("end", "new_end").withColumn("is", F.lit(1))
+    change = F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed").when(~F.col("old_end").eqNullSafe(F.col("new_end")), "end_changed")
+    both = new.join(old, ["snapshot_date", *key], "full").withColumn("change", change)
+    return both.where("change is not null").select("snapshot_date", *key, "change", "old_end", "new_end")
+
+
+def bridge_snapshot_diff_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bridge_snapshot_diff(spark.read.parquet(source_path(source_dir, "us_state_reg_emp_br_snapshots")))
+
+
 def territory_assignments_as_of_job(spark: SparkSession, source_dir: str, day=AS_OF_DAY) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return territory_assignments_as_of(t.us_state_reg_emp_br, t.employee, t.us_state_codes, as_date(day))
@@ -623,3 +646,20 @@ SELECT d.trans_date, d.order_totals, act.a AS assignments_in_force,
        CASE WHEN act.a = 0 THEN d.order_totals ELSE 0 END AS uncovered_totals
 FROM days d JOIN act USING (trans_date)
 """
+
+BRIDGE_SNAPSHOT_DIFF_SQL = """
+WITH ends AS (
+  SELECT snapshot_date, us_state_code_abbr, employee_id, comm_start_eff_date,
+         MAX(COALESCE(comm_end_eff_date, DATE '9999-12-31')) AS e
+  FROM us_state_reg_emp_br_snapshots GROUP BY ALL),
+steps AS (
+  SELECT snapshot_date AS was, LEAD(snapshot_date) OVER (ORDER BY snapshot_date) AS now
+  FROM (SELECT DISTINCT snapshot_date FROM ends)),
+o AS (SELECT s.now AS snapshot_date, us_state_code_abbr, employee_id, comm_start_eff_date, e FROM ends JOIN steps s ON snapshot_date = s.was AND s.now IS NOT NULL),
+n AS (SELECT ends.* FROM ends JOIN steps s ON snapshot_date = s.now)
+SELECT snapshot_date, us_state_code_abbr, employee_id, comm_start_eff_date,
+       CASE WHEN o.e IS NULL THEN 'added' WHEN n.e IS NULL THEN 'removed' ELSE 'end_changed' END AS change,
+       NULLIF(o.e, DATE '9999-12-31') AS old_end, NULLIF(n.e, DATE '9999-12-31') AS new_end
+FROM o FULL JOIN n USING (snapshot_date, us_state_code_abbr, employee_id, comm_start_eff_date)
+WHERE o.e IS DISTINCT FROM n.e
+"""

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import as_date, in_closed_range
 from tallyhouse.plans.defaults import MART_HI, MART_LO
-from tallyhouse.plans.loads import DEFAULT_MANIFEST, Warehouse, ingest_tables
+from tallyhouse.plans.loads import DEFAULT_MANIFEST, LoadValidationError, Warehouse, incremental_load, ingest_tables
 from tallyhouse.plans.marts import commission_report, sales_stats
 from tallyhouse.schemas import COMMISSION_MART, SOURCE_SCHEMAS, STATS_MART
 from tallyhouse.session import new_run_dir
@@ -48,6 +49,13 @@ def refresh_marts(
     if not all(r["matches"] for r in audit) or not set(MART_INPUTS) <= loaded:
         return spark.createDataFrame([], EMPTY_RESULT)
 
+    publish_marts(spark, warehouse, lo, hi)
+    return published_rows(spark, warehouse, lo, hi, ("commission", "stats")).withColumnRenamed("table_name", "mart")
+
+
+def publish_marts(spark: SparkSession, warehouse: Warehouse, lo: dt.date | None, hi: dt.date | None) -> None:
+    """Publish commission, then stats, for [lo, hi] from the warehouse's tables."""
+
     def wh(name: str) -> DataFrame:
         return warehouse.read(spark, name, SOURCE_SCHEMAS[name])
 
@@ -67,11 +75,16 @@ def refresh_marts(
         lo,
         hi,
     )
-    parts = []
-    for mart, path, schema in (("commission", commission_path, COMMISSION_MART), ("stats", stats_path, STATS_MART)):
-        published = spark.read.schema(schema).parquet(path).where(in_closed_range("trans_date", lo, hi))
-        parts.append(published.groupBy("trans_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(mart).alias("mart"), "trans_date", "rows"))
-    return parts[0].unionByName(parts[1])
+
+def published_rows(spark: SparkSession, warehouse: Warehouse, lo: dt.date | None, hi: dt.date | None, tables: tuple[str, ...]) -> DataFrame:
+    """(table_name, trans_date, rows) of the days of [lo, hi], read back from the tables."""
+    schemas = SOURCE_SCHEMAS | {"commission": COMMISSION_MART, "stats": STATS_MART}
+    parts = [
+        spark.read.schema(schemas[name]).parquet(warehouse.path(name)).where(in_closed_range("trans_date", lo, hi))
+        .groupBy("trans_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "trans_date", "rows")
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def incremental_refresh(
@@ -80,20 +93,27 @@ def incremental_refresh(
     warehouse: Warehouse,
     as_of: dt.date,
 ) -> DataFrame:
-    """Load order_detail from the day after the warehouse's high-water mark, then refresh the marts for those days.
+    """The daily run: load the new days of order_detail, then publish both marts for exactly those days.
 
-    When the warehouse is already current nothing is loaded and no mart is
-    touched; the result is then empty. Otherwise one row per published
-    partition, as ``refresh_marts`` returns.
+    The small tables are replaced before the marts are published; order_detail
+    and the marts keep the files of all other days. Returns (table_name,
+    trans_date, rows) for every day written, or no rows when the source has
+    nothing new; then nothing is written. A run that was stopped before its
+    marts were out is made up for by the next one.
     """
-    from tallyhouse.plans.loads import incremental_load
 
-    first, last, _, _ = incremental_load(
-        read_source("order_detail"), warehouse.path("order_detail"), "trans_date", as_of, SOURCE_SCHEMAS["order_detail"]
-    )
-    if first is None and last is None:
-        return spark.createDataFrame([], EMPTY_RESULT)
-    return refresh_marts(spark, read_source, warehouse, first, last)
+    def publish(first: dt.date | None, last: dt.date) -> None:
+        small = tuple(spec for spec in DEFAULT_MANIFEST if spec.target in MART_INPUTS and spec.target != "order_detail")
+        audit = ingest_tables(spark, read_source, warehouse, small).collect()
+        if bad := [r["table_name"] for r in audit if not r["matches"]]:
+            raise LoadValidationError(f"row counts differ, so no mart is published: {bad}")
+        publish_marts(spark, warehouse, first, last)
+
+    path = warehouse.path("order_detail")
+    first, last, _, _ = incremental_load(read_source("order_detail"), path, "trans_date", as_of, SOURCE_SCHEMAS["order_detail"], then=publish)
+    if last is None:
+        return spark.createDataFrame([], "table_name string, trans_date date, rows long")
+    return published_rows(spark, warehouse, first, last, ("order_detail", "commission", "stats"))
 
 
 def refresh_marts_job(spark: SparkSession, source_dir: str, lo=MART_LO, hi=MART_HI, warehouse_root: str | None = None) -> DataFrame:

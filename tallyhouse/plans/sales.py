@@ -124,7 +124,7 @@ def department_sales_7day_average(lines: DataFrame) -> DataFrame:
     """
     filled = daily_department_calendar(lines)
     w = Window.partitionBy("department_name").orderBy("trans_date").rowsBetween(-6, Window.currentRow)
-    return filled.withColumn("avg_7d", (F.sum("day_sales").over(w) / F.lit(7)).cast("double"))
+    return filled.withColumn("avg_7d", F.sum("day_sales").over(w).cast("double") / 7)
 
 
 def order_status_mix_by_month(order_detail: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ TABLES = [
     "us_regions",
     "us_state_codes",
     "us_state_reg_emp_br",
+    "us_state_reg_emp_br_snapshots",
 ]
 
 
@@ -77,7 +78,7 @@ def duck(source_dir: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")  # equal to a relative error, whatever the size
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, list):

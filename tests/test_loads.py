@@ -308,9 +308,41 @@ def test_incremental_refresh_publishes_only_when_loaded(spark, sf0001, tmp_path)
     w = Warehouse(str(tmp_path / "wh"))
     wh.load_partitioned(t.order_detail.where("trans_date <= '2018-12-20'"), w.path("order_detail"), "trans_date")
     first = incremental_refresh(spark, t.table, w, D(2018, 12, 31)).collect()
-    assert first and {r.mart for r in first} == {"commission", "stats"}
+    assert first and {r.table_name for r in first} == {"order_detail", "commission", "stats"}
     assert all(D(2018, 12, 21) <= r.trans_date <= D(2018, 12, 31) for r in first)
-    assert incremental_refresh(spark, t.table, w, D(2018, 12, 31)).count() == 0
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "wh").rglob("*.parquet")}
+    for as_of in (D(2018, 12, 31), D(2019, 2, 1)):  # nothing new, whatever the day
+        assert incremental_refresh(spark, t.table, w, as_of).count() == 0
+    assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "wh").rglob("*.parquet")}
+
+
+def test_daily_run_makes_up_for_a_stop_before_the_marts(spark, sf0001, tmp_path, monkeypatch):
+    from tallyhouse.plans import refresh
+
+    t = SourceTables(spark, sf0001)
+    w = Warehouse(str(tmp_path / "wh"))
+    wh.load_partitioned(t.order_detail.where("trans_date <= '2018-12-20'"), w.path("order_detail"), "trans_date")
+    old = {p for p in (tmp_path / "wh" / "order_detail").rglob("*.parquet")}
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(refresh, "publish_marts", stopped)
+        refresh.incremental_refresh(spark, t.table, w, D(2018, 12, 31))
+    rows = refresh.incremental_refresh(spark, t.table, w, D(2018, 12, 31)).collect()
+    assert {r.table_name for r in rows} == {"order_detail", "commission", "stats"}
+    assert old <= {p for p in (tmp_path / "wh" / "order_detail").rglob("*.parquet")}  # other days keep their files
+    assert spark.read.parquet(w.path("order_detail")).count() == t.order_detail.where("trans_date is not null").count()
+
+
+def test_stopped_first_load_starts_over(spark, sf0001, tmp_path):
+    od = SourceTables(spark, sf0001).order_detail
+    path = str(tmp_path / "inc")
+    loads._journal(spark, path + "_journal", "stopped-run", None, D(2018, 12, 31), "started")
+    wh.load_partitioned(od.where("trans_date >= '2018-10-01'"), path, "trans_date")
+    loads.incremental_load(od, path, "trans_date", D(2018, 12, 31), ORDER_DETAIL)
+    assert spark.read.schema(ORDER_DETAIL).parquet(path).count() == od.where("trans_date is not null").count()
 
 
 def test_ranged_ingest_writes_window_audit(spark, sf0001, tmp_path):

@@ -113,3 +113,8 @@ def test_bridge_overlaps_match_brute_force(spark):
                 want.append((x[0], p[1], p[2], p[3], q[1], q[2], q[3], (hi - lo).days + 1))
     assert got == sorted(want)
     assert len(got) == 3
+
+
+def test_snapshot_diff_matches_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same_rows(quality.bridge_snapshot_diff_job(spark, folder), folder, quality.BRIDGE_SNAPSHOT_DIFF_SQL)
