@@ -9,8 +9,6 @@ from tallyhouse.operators.dedupe import clean_lines
 from tallyhouse.sources.tables import SourceTables
 
 MIN_SUPPORT = 0.002
-# Items above this many are not broadcast to every task.
-FREQUENT_ITEMS_BROADCAST_LIMIT = 100_000
 
 
 def baskets(order_detail: DataFrame) -> DataFrame:
@@ -21,21 +19,16 @@ def baskets(order_detail: DataFrame) -> DataFrame:
 def product_pair_counts(order_detail: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_support`` of all orders.
 
-    A pair can only be frequent if both of its products are (Apriori), and at
-    most 1/min_support products can be frequent, so baskets are first cut
-    down to frequent products. Candidate pairs are then formed only among
-    those, which bounds every order's pairs by the frequent-item count
-    instead of by its size, and the pair counts are combined map-side.
+    A pair can only be frequent if both of its products are (Apriori), so
+    baskets are first cut down to frequent products. Candidate pairs are then
+    formed only among those, and the pair counts are combined map-side.
     """
     b = baskets(order_detail)
     n_orders = b.select(F.countDistinct("order_id")).scalar()
     threshold = min_support * n_orders
     item_orders = b.groupBy("product").agg(F.count(F.lit(1)).alias("item_orders"))
     frequent = item_orders.where(F.col("item_orders") >= F.lit(threshold))
-    # at most 1 / min_support items reach the threshold
-    small = int(1 / min_support) + 1 <= FREQUENT_ITEMS_BROADCAST_LIMIT
-    freq_side = F.broadcast(frequent) if small else frequent
-    kept = b.join(freq_side.select("product"), "product")
+    kept = b.join(frequent.select("product"), "product")
     a = kept.select("order_id", F.col("product").alias("product_a"))
     c = kept.select("order_id", F.col("product").alias("product_b"))
     pairs = (
@@ -45,7 +38,7 @@ def product_pair_counts(order_detail: DataFrame, min_support: float = MIN_SUPPOR
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= F.lit(threshold))
     )
-    return pairs.join(freq_side.select(F.col("product").alias("product_a"), "item_orders"), "product_a").select(
+    return pairs.join(frequent.select(F.col("product").alias("product_a"), "item_orders"), "product_a").select(
         "product_a",
         "product_b",
         "orders",
