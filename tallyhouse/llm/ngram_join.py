@@ -17,7 +17,11 @@ Only entries that can reach the wanted similarity are worth computing:
    a first document's row against up to ``BLOCK`` others.
 4. *Rest.* Documents in one component need no further link between them. What
    remains are pairs of a head column in different components, within the
-   sizes' bounds. They are counted in the same way.
+   sizes' bounds. Each document's set also has a parity map: ``BITS`` bits,
+   each flipped by every n-gram that falls on it. Two maps differ in no more
+   bits than the sets differ in n-grams, so most pairs of edited texts that
+   are too far apart are discarded inside the join, before they become rows.
+   The rest are counted in the same way.
 
 Groups of copies thus cost a number of products that grows with the group, not
 with its square, and no pair that could join two components is left out.
@@ -42,14 +46,24 @@ SLOT_BITS = 22  # columns are counted in 2 ** SLOT_BITS slots, a fixed size what
 PART_SLOTS = 1 << 16
 BLOCK = 1000
 K_PART = 20
+BITS = 512  # of a parity map
+
+
+def parity_maps(sets: list[np.ndarray]) -> pa.Array:
+    """One list of BITS / 64 longs per set: bit i tells whether an odd number of its n-grams end in i."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)
+    odd = np.bincount(row * BITS + place, minlength=len(sets) * BITS) & 1
+    longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (BITS // 64), pa.int32()), pa.array(longs))
 
 
 def profiles(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, print_a, print_b), and rows (part, counts) with each task's column counts."""
+    """(doc_id, n_shingles, print_a, print_b, parity), and rows (part, counts) with each task's column counts."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
-        names = ["doc_id", "n_shingles", "print_a", "print_b", "part", "counts"]
+        names = ["doc_id", "n_shingles", "print_a", "print_b", "parity", "part", "counts"]
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch["text"], size)
             n = np.fromiter(map(len, sets), np.int64, len(sets))
@@ -57,13 +71,13 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
             total += np.bincount((everything >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=1 << SLOT_BITS)
             prints = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (np.sum, np.bitwise_xor.reduce)]
             none = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *map(pa.array, prints), *none], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *map(pa.array, prints), parity_maps(sets), *none], names)
         for part in np.unique(np.flatnonzero(total) // PART_SLOTS).tolist():
             counts = zlib.compress(total[part * PART_SLOTS : (part + 1) * PART_SLOTS].astype("<i4").tobytes(), 1)
-            row = [pa.nulls(1, pa.int64())] * 4 + [pa.array([part], pa.int32()), pa.array([counts], pa.binary())]
+            row = [*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.list_(pa.int64())), pa.array([part], pa.int32()), pa.array([counts], pa.binary())]
             yield pa.RecordBatch.from_arrays(row, names)
 
-    schema = "doc_id long, n_shingles long, print_a long, print_b long, part int, counts binary"
+    schema = "doc_id long, n_shingles long, print_a long, print_b long, parity array<long>, part int, counts binary"
     return docs.mapInArrow(profile, schema)
 
 
@@ -184,11 +198,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     labelled = shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("column").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("column")
-    open_ = written(labelled.join(mixed, "column").select("column", "doc_id", "n", "first", "component"), "open")
+    parity = sizes.select("doc_id", F.col("n_shingles").alias("n"), "parity")
+    open_ = written(labelled.join(mixed, "column").join(parity, ["doc_id", "n"]).select("column", "doc_id", "n", "component", "parity"), "open")
     a, b = open_.alias("a"), open_.alias("b")
+    apart = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(BITS // 64))
     rest = (
         a.join(b, (F.col("a.column") == F.col("b.column")) & (F.col("a.component") < F.col("b.component")))
         .where(near.format("a.n", "b.n"))
+        .where(f"{100 + percent} * ({apart}) <= {100 - percent} * (a.n + b.n)")
         .groupBy(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("first"))
         .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.n", "b.n")).alias("n"))
         .where(enough)
