@@ -47,6 +47,7 @@ PART_SLOTS = 1 << 16
 BLOCK = 1000
 K_PART = 20
 BITS = 512  # of a parity map
+FILTER_WORDS = 1 << 18  # of 64 bits, a fixed size whatever the corpus
 
 
 def parity_maps(sets: list[np.ndarray]) -> pa.Array:
@@ -118,6 +119,20 @@ def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -
     return docs.mapInArrow(heads, "doc_id long, n long, usual double, columns array<long>")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose doc_id is not in ``wanted``, so that a join need not shuffle their texts.
+
+    Every wanted doc_id sets one bit of a filter, broadcast as at most
+    FILTER_WORDS rows. The fuller it is, the more other rows pass; wanted
+    ones always do.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright("place", 6).alias("word"), F.expr("cast(place % 64 as int)").alias("bit")
+    bits = wanted.select(place.alias("place")).select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    placed = docs.withColumn("place", place).select(*docs.columns, word, bit)
+    return placed.join(F.broadcast(bits), "word").where("getbit(bits, bit) = 1").select(*docs.columns)
+
+
 def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (doc_id, first) ``pairs`` whose sets are similar enough, counted exactly.
 
@@ -160,7 +175,7 @@ def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFr
                         break
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["doc_id", "first"])
 
-    rows = docs.join(wanted, "doc_id").mapInArrow(sets, "doc_id long, first long, block int, partner int, shingles binary")
+    rows = likely_among(docs, wanted).join(wanted, "doc_id").mapInArrow(sets, "doc_id long, first long, block int, partner int, shingles binary")
     ordered = rows.repartition("first", "block").sortWithinPartitions("first", "block", "partner")
     return written(ordered.mapInArrow(multiply, "doc_id long, first long"), "links")
 
