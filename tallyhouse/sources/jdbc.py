@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 
 PUSHDOWN = {"pushDownPredicate": "true", "pushDownAggregate": "true", "pushDownLimit": "true"}
 
@@ -39,44 +39,24 @@ def jdbc_split_scan(
     lo, hi = jdbc_bounds(spark, url, table, split_col, props)
     if lo is None:
         return jdbc_scan(spark, url, table, props)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=split_col,
-        lowerBound=int(lo),
-        upperBound=int(hi) + 1,
-        numPartitions=n,
-        properties={**PUSHDOWN, **dict(props or {})},
-    )
+    first, end = split_bounds(lo, hi)
+    options = {**PUSHDOWN, **dict(props or {}), "partitionColumn": split_col, "lowerBound": first, "upperBound": end}
+    return spark.read.format("jdbc").options(url=url, dbtable=table, numPartitions=n, **options).load()
+
+
+def split_bounds(lo, hi) -> tuple[str, str]:
+    """The smallest key and one just past the largest, as Spark's JDBC options take them: numbers, dates or timestamps."""
+    if isinstance(lo, dt.date):  # datetimes are dates too
+        return str(lo), str(hi + dt.timedelta(days=1))
+    return str(int(lo)), str(int(hi) + 1)
 
 
 def range_split_scan(df: DataFrame, split_col: str, n: int) -> DataFrame:
-    """Any table read as ``n`` range predicates on ``split_col``, the JDBC way.
+    """A table of files dealt out as ``n`` ranges of ``split_col``, of about equal size.
 
-    Bounds come from the column's min and max; the first range also takes
-    NULL keys and the last everything from its start upwards, so the ranges
-    cover every row exactly once. Each range is a pushed-down filter.
+    The files are scanned for their rows once, however many ranges there are.
+    The column can have any type that sorts; NULL keys go to the first range.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    row = df.agg(F.min(split_col), F.max(split_col)).first()
-    lo, hi = row[0], row[1]
-    if lo is None or n == 1:
-        return df
-    step = max(1, -(-(int(hi) + 1 - int(lo)) // n))
-    key = F.col(split_col)
-    parts = []
-    for i in range(n):
-        start = int(lo) + i * step
-        end = start + step
-        if i == 0:
-            cond = key.isNull() | (key < F.lit(end))
-        elif i == n - 1:
-            cond = key >= F.lit(start)
-        else:
-            cond = (key >= F.lit(start)) & (key < F.lit(end))
-        parts.append(df.where(cond))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    return df.repartitionByRange(n, split_col)

@@ -8,7 +8,7 @@ from tallyhouse.plans.loads import LoadValidationError, Warehouse
 from tallyhouse.schemas import CUSTOMERS, ORDER_DETAIL
 from tallyhouse.sinks import keyed, warehouse as wh
 from tallyhouse.sources.delimited import csv_seed_scan, read_delimited, stage_delimited, write_seed_csv
-from tallyhouse.sources.jdbc import range_split_scan
+from tallyhouse.sources.jdbc import range_split_scan, split_bounds
 from tallyhouse.sources.parquet import partition_range_scan
 from tallyhouse.sources.tables import SourceTables
 
@@ -439,3 +439,16 @@ def test_split_scans_reject_zero_ranges(spark, sf0001):
         jdbc_split_scan(spark, "jdbc:none://unused", "order_detail", "order_id", 0)
     with pytest.raises(ValueError):
         range_split_scan(SourceTables(spark, sf0001).order_detail, "order_id", 0)
+
+
+def test_split_scan_on_a_date_column(spark, sf0001):
+    od = SourceTables(spark, sf0001).order_detail
+    got = range_split_scan(od, "trans_date", 5)
+    assert got.rdd.getNumPartitions() == 5
+    assert got.exceptAll(od).isEmpty() and od.exceptAll(got).isEmpty()
+
+
+def test_split_bounds_cover_the_last_key():
+    assert split_bounds(1, 10) == ("1", "11")
+    assert split_bounds(dt.date(2016, 12, 1), dt.date(2016, 12, 31)) == ("2016-12-01", "2017-01-01")
+    assert split_bounds(dt.datetime(2016, 1, 1, 5), dt.datetime(2016, 1, 2, 6)) == ("2016-01-01 05:00:00", "2016-01-03 06:00:00")
