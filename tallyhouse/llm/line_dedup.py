@@ -19,15 +19,15 @@ LOG_REGISTERS = 10
 MARGIN = 4 * 1.04 / 2 ** (LOG_REGISTERS / 2)
 
 
-def line_key(line: Column) -> Column:
-    """What makes two lines the same: their text without case, outer white space and runs of it. Null for blank lines."""
-    plain = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return F.when(plain != "", F.xxhash64(plain))
+def line_keys(text: str) -> Column:
+    """What makes two lines the same, for each line: its text without case, outer white space and runs of it. Null for blank lines."""
+    plain = F.transform(F.split(text, "\n"), lambda line: F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
+    return F.transform(plain, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def widespread_lines(docs: DataFrame, min_sites: int, site_col: str) -> DataFrame:
     """(doc_id, key) for the lines of each document that occur on at least ``min_sites`` sites."""
-    key = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key)))
+    key = F.explode(F.array_distinct(line_keys("text")))
     lines = docs.select("doc_id", F.col(site_col).cast("string").alias("site"), key.alias("key")).where("key is not null")
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS)))
     spread = written(lines.groupBy("key").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - MARGIN)), "spread")
@@ -38,12 +38,12 @@ def widespread_lines(docs: DataFrame, min_sites: int, site_col: str) -> DataFram
     return lines.where("doc_id is not null").join(wide, "key").select("doc_id", "key")
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, copy_share: float = 0.5, site_col: str = "source") -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, site_col: str = "source") -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` sites or more, with ``lines_removed`` as a last column.
 
-    A document made up of such lines by more than ``copy_share`` of its
-    characters is a copy of a page, not a page with boilerplate. It stays
-    whole: cutting it would lose its text from all its copies.
+    A document without any other line is a copy of a page, not a page with
+    boilerplate. It stays whole: cutting it would lose its text from all its
+    copies.
 
     Null and empty texts stay as they are, and so do rows without a doc_id.
     Rows without a site count for no site. Other columns are kept; one named
@@ -51,13 +51,13 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, copy_share: fl
     """
     wide = widespread_lines(docs, min_sites, site_col).groupBy("doc_id").agg(F.collect_set("key").alias("_wide"))
     lines = F.split("text", "\n")
-    known = lambda line: F.coalesce(F.array_contains("_wide", line_key(line)), F.lit(False))
-    kept = F.filter(lines, lambda line: ~known(line))
-    cut = F.when(F.col("_wide").isNotNull(), F.array_join(kept, "\n"))
-    found = docs.drop("lines_removed").join(wide, "doc_id", "left").withColumn("_cut", cut)
-    page = F.length("_cut") >= (1 - copy_share) * F.length("text")
-    removed = F.when(page, F.size(lines) - F.size(kept)).otherwise(0)
-    text = F.when(page, F.col("_cut")).otherwise(F.col("text"))
+    keys = F.when(F.col("_wide").isNotNull(), line_keys("text"))
+    found = docs.drop("lines_removed").join(wide, "doc_id", "left").withColumn("_keys", keys)
+    has_own = F.size(F.array_except(F.array_compact("_keys"), "_wide")) > 0
+    known = lambda i: F.coalesce(F.array_contains("_wide", F.get("_keys", i)), F.lit(False))
+    found = found.withColumn("_kept", F.when(has_own, F.filter(lines, lambda _, i: ~known(i))))
+    removed = F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0)
+    text = F.coalesce(F.array_join("_kept", "\n"), "text")
     columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]
     return found.select(*columns, removed.cast("int").alias("lines_removed"))
 

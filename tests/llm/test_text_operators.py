@@ -153,6 +153,13 @@ def test_widespread_lines_go_and_copies_stay_whole(spark):
         assert got[i] == want
 
 
+def test_widespread_lines_go_from_short_pages_too(spark):
+    notice = "this long notice stands on the pages of every site\nand goes on for one more line"
+    rows = [(i, f"own {i}\n{notice}", f"s{i}") for i in range(12)] + [(50, notice, "s1")]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_widespread_lines(docs_frame(spark, rows)).collect()}
+    assert got == {i: (f"own {i}", 2) for i in range(12)} | {50: (notice, 0)}
+
+
 def test_toxicity_learns_beginnings_and_sees_through_disguise(spark):
     rnd = random.Random(4)
     plain = lambda: " ".join(rnd.choice(["sun", "rain", "wind", "cloud", "river"]) + str(rnd.randrange(10**6, 10**9)) for _ in range(20))
