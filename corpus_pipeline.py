@@ -38,7 +38,7 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Lines found on ten sites or more are cut from the pages they decorate."""
+    """Lines found on four sites or more (ten for lines of one or two words) are cut from the pages they decorate."""
     return remove_widespread_lines(docs).select(docs.columns)
 
 

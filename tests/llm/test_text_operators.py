@@ -160,6 +160,18 @@ def test_widespread_lines_go_from_short_pages_too(spark):
     assert got == {i: (f"own {i}", 2) for i in range(12)} | {50: (notice, 0)}
 
 
+def test_notices_on_few_sites_go_and_ordinary_lines_stay(spark, data_root):
+    rows = [(i, f"own text {i}\nAll rights reserved", f"s{i}") for i in range(4)]
+    ordinary = [(10 + i, f"Thank you.\nanother text {i}", f"s{i}") for i in range(9)]  # two words, by chance
+    ordinary += [(20 + i, "a page of some length\ncopied by its readers" + "\nwith a remark" * (i == 4), f"s{i}") for i in range(5)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(docs_frame(spark, rows + ordinary)).collect()}
+    assert got == {i: f"own text {i}" for i in range(4)} | {i: text for i, text, _ in ordinary}
+
+    notices = ["released under the mit license.", "gnu general public license, version 3.", "licensed under cc by-nc 4.0.", "apache license, version 2.0.", "all rights reserved."]
+    left = line_dedup.remove_widespread_lines_job(spark, f"{data_root}/sf0.01").select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
+    assert left.where(F.trim("line").rlike("^(this work is )?(licensed under the )?(" + "|".join(re.escape(n) for n in notices) + ")$")).count() == 0
+
+
 def test_toxicity_learns_beginnings_and_sees_through_disguise(spark):
     rnd = random.Random(4)
     plain = lambda: " ".join(rnd.choice(["sun", "rain", "wind", "cloud", "river"]) + str(rnd.randrange(10**6, 10**9)) for _ in range(20))
