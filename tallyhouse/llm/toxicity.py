@@ -24,11 +24,36 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import read_table, slices
 from tallyhouse.session import written
 
-#: Cyrillic and Greek letters, and the Latin ones they look like.
-LOOKALIKES = str.maketrans(
-    "авеіјкмнорѕтухѵԁգһӏαβεικνορτυχ",
-    "abeijkmhopstyxvdqhlabeikvoptux",
-)
+#: Each Latin letter with the capital and small letters of other kinds that look like it, as they are after NFKC.
+LOOKALIKES_OF = {
+    "a": "аАαΑɑ",
+    "b": "вВьЬβΒƅƄ",
+    "c": "сСςᴄⲥⲤ",
+    "d": "ԁԀ",
+    "e": "еЕҽҼєЄεΕ℮",
+    "f": "ϝϜքƒ",
+    "g": "ɡցƍԍԌ",
+    "h": "нНһҺհΗ",
+    "i": "іІιΙıɩɪ",
+    "j": "јЈϳͿ",
+    "k": "кКκΚĸ",
+    "l": "ӏӀǀʟ",
+    "m": "мМΜᴍ",
+    "n": "пηΝոռɴ",
+    "o": "оОοΟσօՕᴏ",
+    "p": "рРρΡ",
+    "q": "ԛԚգզ",
+    "r": "гᴦʀⲅ",
+    "s": "ѕЅƽƼՏꜱ",
+    "t": "тТτΤᴛ",
+    "u": "υսՍʋᴜ",
+    "v": "ѵѴνᴠ",
+    "w": "ѡѠԝԜաωɯᴡ",
+    "x": "хХχΧ",
+    "y": "уУүҮγΥɣʏყ",
+    "z": "ζΖᴢ",
+}
+LOOKALIKES = {ord(c): latin for latin, others in LOOKALIKES_OF.items() for c in others}
 #: Digits and signs written for letters.
 LEET = str.maketrans("013457@$", "oieastas")
 #: Characters without width, which can hide inside a word.
@@ -42,7 +67,7 @@ def fold(text: str) -> str:
     """Lower case with look-alikes and digits undone, and one space before every word."""
     if not unicodedata.is_normalized("NFKC", text):
         text = unicodedata.normalize("NFKC", text)
-    return " " + " ".join(text.lower().translate(FOLDED).split())
+    return " " + " ".join(text.translate(FOLDED).lower().split())
 
 
 @dataclass

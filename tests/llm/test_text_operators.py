@@ -186,6 +186,14 @@ def test_toxicity_learns_beginnings_and_sees_through_disguise(spark):
     assert {(r.doc_id, r.predicted) for r in got} == {(1, 1), (None, 0)}
 
 
+def test_every_disguised_letter_is_seen_through():
+    small = zip("abcdefghijklmnopqrstuvwxyz", "аьсԁеքցһіјкӏмոорԛгѕтսѵԝхуᴢ", strict=True)
+    capital = zip("abcehijkmnopstxyz", "АВСЕНІЈКМΝОРЅТХΥΖ", strict=True)
+    for latin, other in [*small, *capital]:
+        lexicon = toxicity.Lexicon({f" blor{latin}k": 5.0})  # made-up insults for the test
+        assert lexicon.density(f"you blor{other}k") > 0, latin
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     scored = toxicity.toxicity_job(spark, f"{data_root}/sf0.1").where("held_out").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     n = {(r.toxic, r.predicted): r["count"] for r in scored.where("toxic is not null").groupBy("toxic", "predicted").count().collect()}
