@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents go when no language can be told: null texts and texts without a letter."""
+    """Documents go when no learned language can be told: the model knows little of their words, or they have no letter."""
     found = identify_languages(docs, learn_languages(language_sample(docs, F.lit(True))))
     return _without(docs, written(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "unknown-language"))
 

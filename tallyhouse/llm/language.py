@@ -3,6 +3,9 @@
 A word seen in learning adds its log frequency in each language. An unseen one
 is judged by its character n-grams: the longest length of which any n-gram is
 known decides, so 4-grams come first and single letters last.
+
+A text is of unknown language when most of its letters are in words of which
+no n-gram is known, or when no language is clearly likelier than by chance.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from tallyhouse.session import written
 
 LENGTHS = (4, 3, 2, 1)
 UNKNOWN = "und"
+#: How far from an equal share (0) to certainty (1) the likeliest language must be.
+ABOVE_CHANCE = 0.1
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -43,28 +48,31 @@ class LanguageModel:
     words: dict[str, np.ndarray]  # log frequency in each language
     pieces: dict[str, np.ndarray]  # the same for n-grams, against those of their length
 
-    def word(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None or not word:
-            return known if known is not None else np.zeros(len(self.languages))
+    def word(self, word: str) -> tuple[np.ndarray, bool]:
+        """The word's score in each language, and whether more of it is known than single letters."""
+        if word in self.words:
+            return self.words[word], True
         for length in LENGTHS:
             found = [self.pieces[p] for p in pieces_of(word[:64], length) if p in self.pieces]
             if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.languages))
+                return sum(found) / len(found), length > 1
+        return np.zeros(len(self.languages)), False
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's most likely language and its share of the likelihood."""
+        """Each text's most likely language and its share of the likelihood; ``und`` and 0 if none can be told."""
         words = words_of(texts)
         coded = words.flatten().dictionary_encode()
-        scores = np.array([self.word(w) for w in coded.dictionary.to_pylist()]).reshape(-1, len(self.languages))
+        judged = [(w, *self.word(w)) for w in coded.dictionary.to_pylist()]
+        scores = np.array([[*score, len(w) * known, len(w)] for w, score, known in judged]).reshape(-1, len(self.languages) + 2)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         which = coded.indices.to_numpy()
         sums = np.array([scores[which[a:b]].sum(axis=0) for a, b in zip(bounds[:-1], bounds[1:])])
+        sums, known, letters = sums[:, :-2], sums[:, -2], sums[:, -1]
         best = sums.argmax(axis=1)
         share = 1 / np.exp(np.maximum(sums - sums.max(axis=1, keepdims=True), -700)).sum(axis=1)
-        lettered = pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL").to_pylist()
-        return [self.languages[i] if there else UNKNOWN for i, there in zip(best, lettered)], np.where(lettered, share, 0.0)
+        chance = 1 / len(self.languages)
+        told = (letters > 0) & (2 * known >= letters) & (share >= chance + ABOVE_CHANCE * (1 - chance))
+        return [self.languages[i] if there else UNKNOWN for i, there in zip(best, told)], np.where(told, share, 0.0)
 
 
 def learn_languages(labelled: DataFrame, min_count: int = 3) -> LanguageModel:
@@ -114,7 +122,7 @@ def language_sample(docs: DataFrame, usable: Column, limit: int = 8000) -> DataF
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row; texts that are null or have no letter are ``und`` with score 0."""
+    """(doc_id, lang_pred, score) for every row; those whose language can't be told are ``und`` with score 0."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhouse.llm import language, line_dedup, ngram_join, packing, piece_sampling, rans, token_files, toxicity
 from tallyhouse.llm.tables import tokenizer_file
 from tallyhouse.llm.tokens import TextEncoder
@@ -207,3 +208,13 @@ def test_language_on_held_out_documents(spark, data_root):
     assert held_out.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.97
     model = language.learn_languages(spark.createDataFrame([("the sea the land the sky", "en"), ("der see der wald der berg", "de")], "text string, lang string"), 1)
     assert model.predict(pa.array(["the", "DER", "12 !", None, "", "sky berg der"]))[0] == ["en", "de", "und", "und", "und", "de"]
+
+
+def test_language_stage_drops_what_the_model_does_not_know(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    # made up for the test
+    unlearned = [(-1, "Сегодня в городе тихо и тепло.", None), (-2, "今天的天气很好", None), (-3, "12 !", None), (-4, None, None)]
+    kept = corpus_pipeline.drop_unknown_language(spark, docs.union(spark.createDataFrame(unlearned, docs.schema)), folder)
+    assert kept.where("doc_id < 0").count() == 0
+    assert docs.where("lang is not null").join(kept, "doc_id", "left_anti").count() == 0
