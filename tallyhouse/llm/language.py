@@ -36,10 +36,10 @@ def words_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(letters)
 
 
-def pieces_of(word: str, length: int) -> list[str]:
+def pieces_of(word: str, length: int) -> Iterator[str]:
     """N-grams of the word with its ends marked; the letters alone for length 1."""
     marked = f"<{word}>" if length > 1 else word
-    return [marked[i : i + length] for i in range(len(marked) - length + 1)]
+    return (marked[i : i + length] for i in range(len(marked) - length + 1))
 
 
 @dataclass
@@ -53,7 +53,7 @@ class LanguageModel:
         if word in self.words:
             return self.words[word], True
         for length in LENGTHS:
-            found = [self.pieces[p] for p in pieces_of(word[:64], length) if p in self.pieces]
+            found = [self.pieces[p] for p in pieces_of(word, length) if p in self.pieces]
             if found:
                 return sum(found) / len(found), length > 1
         return np.zeros(len(self.languages)), False
@@ -94,7 +94,7 @@ def learn_languages(labelled: DataFrame, min_count: int = 3) -> LanguageModel:
             pieces: Counter = Counter()
             for word, n in words.items():
                 for length in LENGTHS:
-                    for piece in pieces_of(word[:64], length):
+                    for piece in pieces_of(word, length):
                         pieces[length, piece] += n
             rows = [(0, w, n) for w, n in words.items()] + [(length, p, n) for (length, p), n in pieces.items()]
             yield pa.RecordBatch.from_arrays(

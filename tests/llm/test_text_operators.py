@@ -218,3 +218,8 @@ def test_language_stage_drops_what_the_model_does_not_know(spark, data_root):
     kept = corpus_pipeline.drop_unknown_language(spark, docs.union(spark.createDataFrame(unlearned, docs.schema)), folder)
     assert kept.where("doc_id < 0").count() == 0
     assert docs.where("lang is not null").join(kept, "doc_id", "left_anti").count() == 0
+
+
+def test_all_of_a_long_word_tells_its_language():
+    pieces = {"aaaa": np.log([0.9, 0.1]), "bbbb": np.log([0.1, 0.9])}
+    assert language.LanguageModel(["x", "y"], {}, pieces).predict(pa.array(["a" * 70 + "b" * 200]))[0] == ["y"]
