@@ -85,7 +85,7 @@ def _phrases(rows, max_words, min_count, top):
 
 @pytest.mark.parametrize("top", [2000, 7])
 def test_collocations_match_plain_counting(spark, rows, monkeypatch, top):
-    monkeypatch.setattr(collocations, "TILE", 4)  # many tiles; tasks in other processes use the usual size
+    monkeypatch.setattr(collocations, "BUCKET_BYTES", 20_000)  # several buckets
     found = collocations.collocations(frame(spark, rows * 2).repartition(3), min_count=9, top=top)
     want = _phrases(rows * 2, 5, 9, top)
     assert sorted(map(tuple, found.collect())) == want
@@ -108,9 +108,11 @@ def test_pairs_are_counted_alike_in_dense_and_thin_tiles(monkeypatch, tile):
     monkeypatch.setattr(collocations, "TILE", tile)
     rng = np.random.default_rng(3)
     a, b = (rng.zipf(1.3, 5000).clip(1, 3000) - 1 for _ in range(2))
-    left, right, n, which = collocations.count_pairs(a, b)
-    assert dict(zip(zip(left.tolist(), right.tolist()), n.tolist())) == Counter(zip(a.tolist(), b.tolist())) and len(n) == len(set(zip(left, right)))
-    assert (left[which] == a).all() and (right[which] == b).all()
+    ids = rng.permutation(3000)
+    at, n, which = collocations.count_pairs(a, b, ids)
+    found = list(zip(a[at].tolist(), b[at].tolist()))
+    assert dict(zip(found, n.tolist())) == Counter(zip(a.tolist(), b.tolist())) and len(found) == len(set(found))
+    assert (a[at][which] == a).all() and (b[at][which] == b).all()
 
 
 def test_base_measures_match_plain_counting(rows):
