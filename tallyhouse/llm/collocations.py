@@ -56,9 +56,9 @@ def unpack_all(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, np.int64), *found]), np.array([len(x) for x in found], np.int64)
 
 
-def dealt(bucket: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]], np.ndarray]:
-    """The order of items by bucket, (bucket, first, end) of each, and ``which`` item is at each place by the new order."""
-    order = np.argsort(bucket, kind="stable")
+def dealt(bucket: np.ndarray, which: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]], np.ndarray]:
+    """The order of items by bucket and ``within`` it, (bucket, first, end) of each, and ``which`` item is at each place by the new order."""
+    order = np.lexsort((*within[::-1], bucket))
     place = np.empty(len(order) + 1, np.int64)
     place[order] = np.arange(len(order))
     place[-1] = -1  # places without an item have number -1
@@ -196,7 +196,7 @@ def neighbours(coded: DataFrame, found: DataFrame, buckets: int) -> DataFrame:
         mixed = (a.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
         every = np.full(max(len(places) - 1, 0), -1)
         every[both] = which
-        order, parts, places = dealt((mixed >> np.uint64(32)) % np.uint64(buckets), every)
+        order, parts, places = dealt((mixed >> np.uint64(32)) % np.uint64(buckets), every, a, b)  # sorted ids compress well
         a, b, n = a[order], b[order], n[order]
         rows = [{"places": pack(places + 1)}] + [{"bucket": k, "first": i, "n": pack(n[i:j]), "a": pack(a[i:j]), "b": pack(b[i:j])} for k, i, j in parts]
         head = {"lang": chunk["lang"][0].as_py(), "chunk": key[0].as_py()}

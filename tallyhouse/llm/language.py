@@ -4,8 +4,10 @@ A word seen in learning adds its log frequency in each language. An unseen one
 is judged by its character n-grams: the longest length of which any n-gram is
 known decides, so 4-grams come first and single letters last.
 
-A text is of unknown language when most of its letters are in words of which
-no n-gram is known, or when no language is clearly likelier than by chance.
+Every text with a letter gets the likeliest of the learned languages. Whether
+that can be relied on is told apart from it: the text counts as unfamiliar when
+most of its letters are in words of which no n-gram is known, or when no
+language is clearly likelier than by chance.
 """
 
 from __future__ import annotations
@@ -58,8 +60,11 @@ class LanguageModel:
                 return sum(found) / len(found), length > 1
         return np.zeros(len(self.languages)), False
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Each text's most likely language and its share of the likelihood; ``und`` and 0 if none can be told."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's likeliest language, its share of the likelihood, and whether the text is familiar.
+
+        A text without letters is ``und``, with a share of 0.
+        """
         words = words_of(texts)
         coded = words.flatten().dictionary_encode()
         judged = [(w, *self.word(w)) for w in coded.dictionary.to_pylist()]
@@ -71,8 +76,8 @@ class LanguageModel:
         best = sums.argmax(axis=1)
         share = 1 / np.exp(np.maximum(sums - sums.max(axis=1, keepdims=True), -700)).sum(axis=1)
         chance = 1 / len(self.languages)
-        told = (letters > 0) & (2 * known >= letters) & (share >= chance + ABOVE_CHANCE * (1 - chance))
-        return [self.languages[i] if there else UNKNOWN for i, there in zip(best, told)], np.where(told, share, 0.0)
+        familiar = (letters > 0) & (2 * known >= letters) & (share >= chance + ABOVE_CHANCE * (1 - chance))
+        return [self.languages[i] if n else UNKNOWN for i, n in zip(best, letters)], np.where(letters > 0, share, 0.0), familiar
 
 
 def learn_languages(labelled: DataFrame, min_count: int = 3) -> LanguageModel:
@@ -122,18 +127,18 @@ def language_sample(docs: DataFrame, usable: Column, limit: int = 8000) -> DataF
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row; those whose language can't be told are ``und`` with score 0."""
+    """(doc_id, lang_pred, score, familiar) for every row; null texts and those without a letter are ``und`` with score 0."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            lang, score = model.predict(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+            lang, score, familiar = model.predict(batch["text"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(familiar)], ["doc_id", "lang_pred", "score", "familiar"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(predict, "doc_id long, lang_pred string, score double, familiar boolean")
 
 
 def language_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Languages of all documents; those with remainder 0 of 5 are held out from learning."""
     docs = read_table(spark, source_dir, "documents")
     model = learn_languages(language_sample(docs, remainder(5) != 0))
-    return identify_languages(docs, model).select("doc_id", (remainder(5) == 0).alias("held_out"), "lang_pred", "score")
+    return identify_languages(docs, model).select("doc_id", (remainder(5) == 0).alias("held_out"), "lang_pred", "score", "familiar")

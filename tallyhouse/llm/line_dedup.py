@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import read_table
+from tallyhouse.llm.tables import read_table, set_aside
 from tallyhouse.session import written
 
 LOG_REGISTERS = 10
@@ -73,13 +73,14 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 4, site_col: str =
     wide = widespread_lines(docs, min_sites, site_col).groupBy("doc_id").agg(keys_where(F.lit(True)).alias("_wide"), keys_where(F.col("boilerplate")).alias("_cut"))
     lines = F.split("text", "\n")
     keys = F.when(F.size("_cut") > 0, line_keys("text"))
-    found = docs.drop("lines_removed").join(wide, "doc_id", "left").withColumn("_keys", keys)
+    found = docs.select("doc_id", "text", set_aside(docs, "doc_id", "text")).join(wide, "doc_id", "left").withColumn("_keys", keys)
     has_own = F.size(F.array_except(F.array_compact("_keys"), "_wide")) > 0
     known = lambda i: F.coalesce(F.array_contains("_cut", F.get("_keys", i)), F.lit(False))
     found = found.withColumn("_kept", F.when(has_own, F.filter(lines, lambda _, i: ~known(i))))
     removed = F.when(F.col("_kept").isNotNull(), F.size(lines) - F.size("_kept")).otherwise(0)
     text = F.coalesce(F.array_join("_kept", "\n"), "text")
-    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"]
+    own = {"doc_id": F.col("doc_id"), "text": text.alias("text")}
+    columns = [own[c] if c in own else F.col("others").getField(c).alias(c) for c in docs.columns if c != "lines_removed"]
     return found.select(*columns, removed.cast("int").alias("lines_removed"))
 
 

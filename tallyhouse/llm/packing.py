@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import read_table, slices, tokenizer_file
-from tallyhouse.llm.tokens import text_encoder
+from tallyhouse.llm.tables import read_table, set_aside, slices, tokenizer_file
+from tallyhouse.llm.tokens import TEXT_BYTES, text_encoder
 from tallyhouse.session import written
 
 Packing = list[list[int]]
@@ -36,7 +36,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, lengths = text_encoder(tokenizer).encode(batch["text"])
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, np.uint32(end_id))
@@ -121,10 +121,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096,
     """``pieces`` with the sequence each one is in (``sequence_id``) and its place there (``offset``).
 
     ``pieces`` needs a ``length`` of 1 to ``capacity``; its other columns are
-    kept. Two groups never share a sequence, so a group wastes less than one
+    kept, but for earlier ones with the two new names. Two groups never share a sequence, so a group wastes less than one
     sequence more than packing everything together would.
     """
-    pieces = written(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = written(pieces.select("length", set_aside(pieces, "length"), F.monotonically_increasing_id().alias("_row")), "pieces")
     groups = max(1, -(-pieces.count() // group_size))
     slim = pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
 
@@ -165,7 +166,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096,
     chosen = second.join(best, "_group").where("island = best.island").select(
         "_row", (F.col("_group") * (1 << 20) + F.col("sequence")).alias("sequence_id"), "offset"
     )
-    return pieces.join(chosen, "_row").drop("_row")
+    kept = [F.col("length") if c == "length" else F.col("others").getField(c).alias(c) for c in columns]
+    return pieces.join(chosen, "_row").select(*kept, "sequence_id", "offset")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -174,10 +176,14 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Where every piece of every document goes, in as few sequences of ``capacity`` tokens as are found."""
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Where every piece of every document goes, in as few sequences of ``capacity`` tokens as are found.
+
+    With ``with_ids``, each piece carries its token ids, from which
+    :func:`packed_sequences` makes the training sequences.
+    """
     tokenizer = tokenizer or tokenizer_file("word_bpe_49k.json")
-    return pack_pieces(document_pieces(docs, tokenizer, capacity), capacity)
+    return pack_pieces(document_pieces(docs, tokenizer, capacity, with_ids=with_ids), capacity)
 
 
 def pack_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:

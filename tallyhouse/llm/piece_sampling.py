@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import read_table, slices, tokenizer_file
 
-WORD_BYTES = 64  # pieces don't cross this far into a word; the longest piece of common models has 16 characters
 BYTE_COST = 12.0  # the price, as a negative log probability, of each byte of a character that has no piece
 DRAWS = 2.0**24  # different draws; shares are multiples of their inverse, so sums with places are exact
 NO_CUT = 1 << 21  # above every code point
@@ -38,7 +37,7 @@ class PieceSampler:
     stays in as few pieces as it can, at 0 all ways to cut it are alike.
     """
 
-    def __init__(self, path: str, smoothing: float = 0.2, max_words: int = 150_000):
+    def __init__(self, path: str, smoothing: float = 0.2, max_words: int = 150_000, max_arcs: int = 6_000_000):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -67,7 +66,7 @@ class PieceSampler:
         self.piece_at = np.array(piece_at, np.int32)
         self.cost = smoothing * np.log(np.arange(size) + 10.0)
         self.table = pa.array(self.bytes_of, pa.binary())
-        self.max_words = max_words
+        self.max_words, self.max_arcs = max_words, max_arcs
         self._forget()
 
     def _forget(self) -> None:
@@ -152,7 +151,7 @@ class PieceSampler:
             return np.empty(0, np.int32), np.zeros(len(texts) + 1, np.int64)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.number) > self.max_words:
+        if len(self.number) > self.max_words or len(self.piece) > self.max_arcs:
             self._forget()
         if new := [w for w in distinct if w not in self.number]:
             self._learn(new)
@@ -204,7 +203,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each run of spaces and in very long words, and where each text's words begin and end."""
+    """The texts cut before each run of spaces, and where each text's words begin and end."""
     texts = pa.concat_arrays([texts])
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1 + texts.offset)[texts.offset :]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
@@ -213,14 +212,6 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
-    for a in np.flatnonzero(np.diff(cuts) > WORD_BYTES).tolist():
-        at, end = int(cuts[a]) + WORD_BYTES, int(cuts[a + 1])
-        while at < end:
-            while data[at] & 0xC0 == 0x80:  # within a character
-                at -= 1
-            cut[at] = True
-            at += WORD_BYTES
-    cuts = np.flatnonzero(cut)
     cuts = cuts[cuts >= offsets[0]]
     words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), texts.buffers()[2]])
     return words, np.searchsorted(cuts, offsets)

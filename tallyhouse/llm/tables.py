@@ -7,7 +7,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def set_aside(df: DataFrame, *used: str) -> Column:
+    """All columns but the ``used`` ones in one, ``others``, so that no name of theirs meets one an operator makes."""
+    rest = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return (F.struct(*rest) if rest else F.lit(None)).alias("others")
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds at most ``max_bytes``, or one row.
 
@@ -35,3 +42,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             total += n
         if batch.num_rows > start:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.binary_files import FRAME_END, read_files, write_frames
 from tallyhouse.llm.rans import FrequencyTable, decode, encode
 from tallyhouse.llm.tables import read_table, slices, tokenizer_file
-from tallyhouse.llm.tokens import text_encoder
+from tallyhouse.llm.tokens import TEXT_BYTES, text_encoder
 from tallyhouse.session import ensure_checkpoint_dir, new_run_dir
 
 #: Magic, documents, first id's place in the corpus, bytes of coded ids.
@@ -46,7 +46,7 @@ def id_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> D
             row = [first, len(ids), wide, np.concatenate(docs_).astype("<i8").tobytes(), lengths.astype("<u4").tobytes(), packed]
             return pa.RecordBatch.from_pylist([dict(zip(["first", "n", "wide", "doc_ids", "lengths", "ids"], row))], schema)
 
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, lengths = text_encoder(tokenizer).encode(batch["text"])
             ids_.append(np.insert(ids, np.cumsum(lengths), np.uint32(end_id)))
             lengths_.append(lengths + 1)

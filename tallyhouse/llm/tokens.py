@@ -17,14 +17,17 @@ import pyarrow.compute as pc
 
 #: A full stop or comma that ends a word. Tokenizers split there anyway, so a space changes nothing.
 WORD_END = r"([a-z0-9ß-öø-ɏ])([.,])(\s|$)"
-#: Combining marks join across such places, and special tokens are found before lower-casing: such texts go whole.
-WHOLE = r"\pM|<\|"
+#: Combining marks join across such places (İ in lower case ends with one), and special tokens are found before
+#: lower-casing: such texts go whole.
+WHOLE = r"\pM|İ|<\|"
+#: Text to encode at once; what is made of it takes some 50 times as much memory.
+TEXT_BYTES = 2 << 20
 
 
 class TextEncoder:
     """Encodes Arrow arrays of texts. Beyond ``max_words`` remembered words, the longest unused half is forgotten."""
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 

@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ def texts():
         for _ in range(rnd.randint(0, 3)):
             words[rnd.randrange(len(words))] = word()
         edited.append(" ".join(words))
-    odd = [None, "", " \t\n", "one two", "One  TWO\n", "é J̌ ok", "<|endoftext|> x", "x" * 5000, "Hello, World. It's 42!", "▁ 日本語 😀\x00 end "]
+    odd = [None, "", " \t\n", "one two", "One  TWO\n", "é J̌ ok", "<|endoftext|> x", "x" * 5000, "Hello, World. It's 42!", "▁ 日本語 😀\x00 end ", "KAPALI İ. İ, AİLESİ.", "İ"]
     return base + edited + odd + odd
 
 
@@ -95,6 +96,24 @@ def test_packing_is_whole_and_tight(spark):
     assert sum(len(s.ids) for s in sequences) == sum(r.length for r in packed)
 
 
+def test_islands_save_a_sequence_that_best_fit_needs():
+    lengths = [23, 15, 30, 20, 42, 24, 55, 34, 37, 43, 20, 57]
+    order = sorted(range(len(lengths)), key=lambda p: -lengths[p])
+    least = -(-sum(lengths) // 100)
+    assert len(packing.best_fit([], order, lengths, 100)) == least + 1
+    first = [packing.evolve(lengths, 100, seed) for seed in (0, 1)]
+    assert min(map(len, first)) == least + 1  # it takes the exchange between islands
+    best = packing.evolve(lengths, 100, 2, elites=first)
+    assert len(best) == least and sorted(p for s in best for p in s) == list(range(len(lengths)))
+    assert all(sum(lengths[p] for p in s) <= 100 for s in best)
+
+
+def test_pieces_keep_columns_that_share_names_with_the_packing(spark):
+    pieces = spark.createDataFrame([(5, 1, 2, "a", 3), (4, 1, 2, "b", 3)], "length long, _row int, _group int, island string, offset int")
+    got = sorted(packing.pack_pieces(pieces, 10).select("length", "_row", "_group", "island", "offset").collect())
+    assert [tuple(r) for r in got] == [(4, 1, 2, "b", 5), (5, 1, 2, "a", 0)]
+
+
 def test_crossover_improves_packings():
     lengths = [6, 4, 7, 3, 5, 5, 8, 2]
     worse = [[0], [1, 4], [2], [3, 5], [6], [7]]
@@ -154,6 +173,46 @@ def test_widespread_lines_go_and_copies_stay_whole(spark):
         assert got[i] == want
 
 
+def test_widespread_lines_leave_columns_with_any_name(spark):
+    rows = [(i, f"own {i}\na notice on all sites", f"s{i}", 1, 2, 3, 4) for i in range(6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _wide int, _cut int, _keys int, _kept int")
+    assert sorted(map(tuple, line_dedup.remove_widespread_lines(df).collect())) == [(i, f"own {i}", f"s{i}", 1, 2, 3, 4, 1) for i in range(6)]
+
+
+def test_pieces_are_drawn_as_often_as_their_probability():
+    """Against all ways to cut a short word, listed one by one."""
+    sampler = piece_sampling.PieceSampler(tokenizer_file("piece_bpe_32k.model"))
+    word, n = " there", 20_000
+    id_of = {b.decode("utf-8", "replace"): i for i, b in enumerate(sampler.bytes_of) if b and i not in set(sampler.byte_id.tolist())}
+
+    def ways(rest):
+        if not rest:
+            yield (), 0.0
+        for k in range(1, len(rest) + 1):
+            if rest[:k] in id_of:
+                for tail, cost in ways(rest[k:]):
+                    yield (id_of[rest[:k]], *tail), cost + sampler.cost[id_of[rest[:k]]]
+
+    chance = {ids: np.exp(-cost) for ids, cost in ways(word)}
+    total = sum(chance.values())
+    ids, ends = sampler.sample(pa.array([word[1:]] * n), np.arange(n), 1)
+    drawn = Counter(tuple(ids[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:]))
+    assert set(drawn) <= set(chance)
+    for way, p in chance.items():
+        p /= total
+        assert abs(drawn[way] / n - p) <= 5 * (p * (1 - p) / n) ** 0.5 + 1e-4
+
+
+def test_pieces_cross_every_place_of_a_long_word():
+    sampler = piece_sampling.PieceSampler(tokenizer_file("piece_bpe_32k.model"))
+    word = "internationalization" * 7
+    ids, ends = sampler.sample(pa.array([word] * 400), np.arange(400), 3)
+    edges = Counter()
+    for a, b in zip(ends[:-1], ends[1:]):
+        edges.update(np.cumsum([len(sampler.bytes_of[i]) for i in ids[a:b].tolist()])[:-1].tolist())
+    assert max(edges.values()) < 400
+
+
 def test_widespread_lines_go_from_short_pages_too(spark):
     notice = "this long notice stands on the pages of every site\nand goes on for one more line"
     rows = [(i, f"own {i}\n{notice}", f"s{i}") for i in range(12)] + [(50, notice, "s1")]
@@ -208,6 +267,8 @@ def test_language_on_held_out_documents(spark, data_root):
     assert held_out.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.97
     model = language.learn_languages(spark.createDataFrame([("the sea the land the sky", "en"), ("der see der wald der berg", "de")], "text string, lang string"), 1)
     assert model.predict(pa.array(["the", "DER", "12 !", None, "", "sky berg der"]))[0] == ["en", "de", "und", "und", "und", "de"]
+    lang, score, familiar = model.predict(pa.array(["Сегодня тепло", "日本語", "the sky"]))  # a learned language, but marked as unfamiliar
+    assert set(lang) <= {"en", "de"} and familiar.tolist() == [False, False, True] and (score > 0).all()
 
 
 def test_language_stage_drops_what_the_model_does_not_know(spark, data_root):
