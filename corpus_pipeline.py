@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents its predecessor kept and returns what it keeps,
-in the columns of ``documents``; the last one says where every piece of text
-goes. Stages are written as tables in between, so a job that is stopped loses
+in the columns of ``documents``; the last one returns pieces of text as token
+ids with their places, from which ``packing.packed_sequences`` makes the
+training sequences. Stages are written as tables in between, so a job that is stopped loses
 one stage at most.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.language import UNKNOWN, identify_languages, language_sample, learn_languages
+from tallyhouse.llm.language import identify_languages, language_sample, learn_languages
 from tallyhouse.llm.line_dedup import remove_widespread_lines
 from tallyhouse.llm.ngram_join import ngram_components
 from tallyhouse.llm.packing import pack_documents
@@ -32,9 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents go when no learned language can be told: the model knows little of their words, or they have no letter."""
+    """Documents go when they are in no learned language: the model knows little of their words, or they have no letter."""
     found = identify_languages(docs, learn_languages(language_sample(docs, F.lit(True))))
-    return _without(docs, written(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id"), "unknown-language"))
+    return _without(docs, written(found.where(~F.col("familiar")).select("doc_id"), "unknown-language"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    """Pieces of documents with their token ids, and where each goes in sequences of 2,048 tokens."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
