@@ -67,8 +67,10 @@ class LanguageModel:
         """
         words = words_of(texts)
         coded = words.flatten().dictionary_encode()
-        judged = [(w, *self.word(w)) for w in coded.dictionary.to_pylist()]
-        scores = np.array([[*score, len(w) * known, len(w)] for w, score, known in judged]).reshape(-1, len(self.languages) + 2)
+        scores = np.empty((len(coded.dictionary), len(self.languages) + 2))
+        for row, word in zip(scores, coded.dictionary.to_pylist()):
+            row[:-2], known = self.word(word)
+            row[-2:] = len(word) * known, len(word)
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         which = coded.indices.to_numpy()
         sums = np.array([scores[which[a:b]].sum(axis=0) for a, b in zip(bounds[:-1], bounds[1:])])
@@ -107,7 +109,8 @@ def learn_languages(labelled: DataFrame, min_count: int = 3) -> LanguageModel:
                 ["lang", "length", "piece", "n"],
             )
 
-    counted = labelled.select("text", "lang").mapInArrow(count, "lang string, length int, piece string, n long").groupBy("lang", "length", "piece").agg(F.sum("n").alias("n"))
+    # in small tasks, as the counts take much more memory than the texts
+    counted = labelled.select("text", "lang").repartition(32).mapInArrow(count, "lang string, length int, piece string, n long").groupBy("lang", "length", "piece").agg(F.sum("n").alias("n"))
     rows = counted.where(F.col("n") >= min_count).toPandas()
     languages = sorted(rows["lang"].unique())
     tables: list[dict[str, np.ndarray]] = []

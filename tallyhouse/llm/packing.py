@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import read_table, set_aside, slices, tokenizer_file
-from tallyhouse.llm.tokens import TEXT_BYTES, text_encoder
+from tallyhouse.llm.tokens import TEXT_BYTES, TextEncoder
 from tallyhouse.session import written
 
 Packing = list[list[int]]
@@ -36,8 +36,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(tokenizer)
         for batch in slices(batches, "text", TEXT_BYTES):
-            ids, lengths = text_encoder(tokenizer).encode(batch["text"])
+            ids, lengths = encoder.encode(batch["text"])
             ends = np.cumsum(lengths)
             ids = np.insert(ids, ends, np.uint32(end_id))
             lengths, ends = lengths + 1, ends + np.arange(1, len(ends) + 1)

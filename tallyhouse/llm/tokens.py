@@ -9,7 +9,6 @@ result is the one that encoding each whole text gives.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,9 +96,3 @@ class TextEncoder:
         self.calls += 1
         self.used[numbers] = self.calls
         return numbers
-
-
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    return TextEncoder(path)
