@@ -62,10 +62,18 @@ class TableSpec:
         return "partitioned" if self.partition_col else "full"
 
 
+#: Columns by whose ranges tables are extracted; tables without one are extracted whole.
+SPLIT_COLUMNS = {
+    "order_detail": "trans_date",
+    "employee": "employee_id",
+    "us_regions": "us_region_id",
+    "us_state_codes": "us_state_code_id",
+    "us_state_reg_emp_br": "us_bridge_id",
+}
+
 # The warehouse manifest: order_detail in daily partitions, the rest replaced whole.
 DEFAULT_MANIFEST: tuple[TableSpec, ...] = tuple(
-    TableSpec(name, name, partition_col="trans_date", split_col="order_id") if name == "order_detail" else TableSpec(name, name)
-    for name in SOURCE_TABLES
+    TableSpec(name, name, partition_col="trans_date" if name == "order_detail" else None, split_col=SPLIT_COLUMNS.get(name)) for name in SOURCE_TABLES
 )
 
 

@@ -18,7 +18,7 @@ def test_cli_incremental_publishes_then_idles(spark, sf0001, tmp_path, capsys):
     load_partitioned(od.where("trans_date <= '2018-12-25'"), str(wh / "order_detail"), "trans_date")
     assert main(["incremental", sf0001, str(wh), "--as-of", "2018-12-31"]) == 0
     first = [line.split("\t") for line in capsys.readouterr().out.strip().splitlines()]
-    assert first and {line[0] for line in first} <= {"commission", "stats"}
+    assert {line[0] for line in first} == {"order_detail", "commission", "stats"}
     assert all("2018-12-26" <= line[1] <= "2018-12-31" for line in first)
     assert main(["incremental", sf0001, str(wh), "--as-of", "2018-12-31"]) == 0
     assert capsys.readouterr().out.strip() == ""
