@@ -41,13 +41,16 @@ BUCKET_BYTES = 32 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 up, in as few bytes each as the largest needs, compressed."""
+    """Whole numbers from 0 up, compressed: all lowest bytes first, then all second ones, as high bytes are much alike."""
     width = np.min_scalar_type(int(values.max(initial=0)))
-    return width.char.encode() + zstandard.ZstdCompressor(level=1).compress(values.astype(width).tobytes())
+    planes = values.astype(width).view(np.uint8).reshape(-1, width.itemsize).T
+    return width.char.encode() + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpack(raw: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(raw[1:]), raw[:1].decode()).astype(np.int64)
+    width = np.dtype(raw[:1].decode())
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(raw[1:]), np.uint8).reshape(width.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(width).ravel().astype(np.int64)
 
 
 def unpack_all(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

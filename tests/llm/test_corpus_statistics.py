@@ -115,6 +115,11 @@ def test_pairs_are_counted_alike_in_dense_and_thin_tiles(monkeypatch, tile):
     assert (a[at][which] == a).all() and (b[at][which] == b).all()
 
 
+@pytest.mark.parametrize("values", [[], [0], [255, 0, 3], [70_000, 1], [2**40, 5, 0]])
+def test_packed_numbers_come_back(values):
+    assert collocations.unpack(collocations.pack(np.array(values, np.int64))).tolist() == values
+
+
 def test_base_measures_match_plain_counting(rows):
     texts = [t for _, t, _ in rows]
     for sliced in (pa.array(texts), pa.array(["cut off", *texts]).slice(1), pa.array([], pa.string())):
