@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import read_table
@@ -144,16 +144,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     largest = F.array_max(F.transform("vec", F.abs))
     usable = usable_vectors(vectors, id_col, vector_col).where(largest > 0).withColumn("vec", F.transform("vec", lambda x: x / largest))
     usable = usable.withColumn("norm", F.sqrt(squares)).select("id", F.transform("vec", lambda x: x / F.col("norm")).alias("unit"))
-    usable = written(usable.withColumn("same", F.min("id").over(Window.partitionBy("unit"))), "vectors")
-    groups = usable.groupBy("same").agg(F.count(F.lit(1)).alias("copies"))
-    firsts = written(usable.where("id = same").join(groups, "same").select("id", "copies", "unit"), "distinct-vectors")
+    usable = written(usable, "vectors")
+    firsts = written(usable.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "copies", "unit"), "distinct-vectors")
     tiles = written(tile_links(cells_of(firsts, threshold), threshold), "tile-links")
     counts = tiles.groupBy("id").agg(F.sum("n_links").alias("links"))
     components = connected_components(tiles.where("id <> joined").select("id", "joined"))
-    first = groups.join(counts, groups["same"] == counts["id"], "left").join(components, groups["same"] == components["node"], "left").select(
-        "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "same").alias("component_id")
+    first = firsts.join(counts, "id", "left").join(components, F.col("id") == components["node"], "left").select(
+        "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    found = usable.select("id", "same").join(first, "same").drop("same")
+    found = usable.join(first, "unit").drop("unit")  # a vector with very many copies is split over tasks here
     every = vectors.select(F.col(id_col).cast("long").alias("id")).where("id is not null").distinct()
     component = F.coalesce("component_id", "id")
     return every.join(found, "id", "left").select(

@@ -2,15 +2,17 @@
 
 Candidates are dealt into shards, and each shard is cut by medians into a tree
 whose nodes keep tight bounding boxes. The largest product a query can have
-with anything in a box follows from the box's corners. A query visits the
-leaves from the best bound down, and stops when the next bound is below its
-k-th best score so far. Each query first searches one shard; the k-th score
-found there goes with it to all the others.
+with anything in a box follows from the box's corners. A query walks down from
+the root, always opening the node with the best bound next, and stops when that
+bound is below its k-th best score so far; what lies under the nodes left over
+is never looked at. Each query first searches one shard; the k-th score found
+there goes with it to all the others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,17 @@ LEAF_ROWS = 128
 
 @dataclass
 class Tree:
-    """Rows in leaf order, where each leaf begins and ends, and every leaf's and inner node's box."""
+    """Rows in leaf order, where each node's rows begin and end, and every node's box. Node 0 is the root."""
 
     order: np.ndarray
     spans: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    children: np.ndarray  # a leaf's are -1
+    children: list[int]  # the first of a node's two neighbouring children; -1 for a leaf
+
+    def bounds(self, first: int, last: int, up: np.ndarray, down: np.ndarray) -> list[float]:
+        """The largest product with anything in each box from ``first`` to before ``last``, for a query's positive and negative parts."""
+        return (self.high[first:last] @ up + self.low[first:last] @ down).tolist()
 
 
 def build_tree(points: np.ndarray) -> Tree:
@@ -47,26 +53,29 @@ def build_tree(points: np.ndarray) -> Tree:
         high.append(part.max(axis=0))
         wide = (high[-1] - low[-1]).argmax() if part.shape[1] else 0
         if b - a <= LEAF_ROWS or not part.shape[1] or low[-1][wide] == high[-1][wide]:
-            children.append((-1, -1))
+            children.append(-1)
             continue
         middle = (b - a) // 2
         order[a:b] = order[a:b][np.argpartition(part[:, wide], middle)]
-        children.append((len(spans), len(spans) + 1))
+        children.append(len(spans))
         spans += [(a, a + middle), (a + middle, b)]
-    return Tree(order, np.array(spans), np.array(low), np.array(high), np.array(children))
+    return Tree(order, np.array(spans), np.array(low), np.array(high), children)
 
 
 def search_tree(tree: Tree, points: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The ids and scores of the query's k best rows that score at least ``least``; ties go to the smaller id."""
     up, down = np.maximum(query, 0), np.minimum(query, 0)
     best_ids, best = np.empty(0, np.int64), np.empty(0, points.dtype)
-    bound = tree.high @ up + tree.low @ down
-    leaves = np.flatnonzero(tree.children[:, 0] < 0)
-    leaves = leaves[np.argsort(-bound[leaves], kind="stable")]
-    for leaf in leaves:
-        if bound[leaf] < least:
-            break
-        rows = tree.order[slice(*tree.spans[leaf])]
+    waiting = [(-tree.bounds(0, 1, up, down)[0], 0)]
+    while waiting and -waiting[0][0] >= least:
+        node = heappop(waiting)[1]
+        first = tree.children[node]
+        if first >= 0:
+            for child, bound in enumerate(tree.bounds(first, first + 2, up, down), first):
+                if bound >= least:
+                    heappush(waiting, (-bound, child))
+            continue
+        rows = tree.order[slice(*tree.spans[node])]
         scores = points[rows] @ query
         there = (scores >= least) & (ids[rows] != query_id)
         if not there.any():

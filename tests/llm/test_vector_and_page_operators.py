@@ -70,6 +70,25 @@ def test_top_k_matches_brute_force(spark, vectors, monkeypatch):
     assert vector_search.top_k_vectors(few.limit(0)).count() == 0
 
 
+def test_search_opens_few_nodes_and_prunes_subtrees(monkeypatch):
+    rnd = np.random.default_rng(5)
+    centres = rnd.normal(size=(40, 6)) * 100
+    points = np.floor(np.repeat(centres, 100, axis=0) + rnd.normal(size=(4000, 6)))
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
+    tree, ids = vector_search.build_tree(points), np.arange(4000)
+    bounded = []
+    whole = vector_search.Tree.bounds
+    monkeypatch.setattr(vector_search.Tree, "bounds", lambda self, first, last, *q: bounded.extend(range(first, last)) or whole(self, first, last, *q))
+    for query in (17, 2040, 3999):
+        bounded.clear()
+        found, scores = vector_search.search_tree(tree, points, ids, points[query], query, 10, -np.inf)
+        exact = points @ points[query]
+        want = [j for j in np.lexsort((ids, -exact)) if j != query][:10]
+        assert found.tolist() == want and scores.tolist() == exact[want].tolist()
+        inner_left_out = [n for n, child in enumerate(tree.children) if child >= 0 and child not in bounded]
+        assert len(bounded) == len(set(bounded)) < len(tree.children) / 3 and inner_left_out
+
+
 def test_warc_round_trip(spark):
     long = "<p>" + "same page ü " * 30
     html = {3: long, 1: long, 2: "short", 4: "short", 5: None, 6: "", 7: "x" * 200_000, 8: long + "!", 9: long}
