@@ -13,22 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.money import commission, to_money
+from tallyhouse.functions.money import to_money
 from tallyhouse.operators.interval_join import interval_join
-from tallyhouse.plans.marts import order_totals
+from tallyhouse.plans.marts import commission_by_day_and_rate
 from tallyhouse.session import written
 from tallyhouse.sources.tables import SourceTables
 
 AMOUNT = "decimal(36,2)"
 
 
-def commission_by_day_and_rate(order_detail: DataFrame, rates: list, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
-    """(trans_date, rate, earned): what each rate earns on all orders of a day, rounded per order."""
-    totals = order_totals(order_detail, lo, hi).where("trans_date is not null")
-    earned = totals.select("trans_date", "sales_amount", F.explode(F.array(*map(F.lit, rates))).alias("rate"))
-    return earned.groupBy("trans_date", "rate").agg(F.sum(commission("rate", "sales_amount")).cast(AMOUNT).alias("earned"))
-
-
 def snapshot_assignments(snapshots: DataFrame, employee: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Each snapshot's distinct assignments to territories with a name, ids left out."""
     people = employee.select("employee_id", "employee_name", to_money("commission_rate").alias("commission_rate"))
@@ -49,7 +42,7 @@ def commission_restatement(order_detail: DataFrame, employee: DataFrame, state_c
     rates = [r[0] for r in assignments.where("commission_rate is not null").select("commission_rate").distinct().collect()]  # one per employee at most
     order = Window.orderBy("snapshot_date")
     dates = snapshots.select("snapshot_date").distinct().select("snapshot_date", F.lag("snapshot_date").over(order).alias("earlier"), F.lead("snapshot_date").over(order).alias("later"))
-    daily = written(commission_by_day_and_rate(order_detail, rates) if rates else order_detail.sparkSession.createDataFrame([], f"trans_date date, rate decimal(8,2), earned {AMOUNT}"), "earned")
+    daily = written(commission_by_day_and_rate(order_detail, rates), "earned")
     paid = interval_join(daily, assignments, "trans_date", "comm_start_eff_date", "comm_end_eff_date", keys=(("rate", "commission_rate"),))
     monthly = paid.groupBy("snapshot_date", month_start("trans_date").alias("month"), "employee_name").agg(F.sum("earned").cast(AMOUNT).alias("earned"))
     monthly = written(monthly, "monthly").join(F.broadcast(dates), "snapshot_date")  # a row per snapshot

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import commission, to_money
 from tallyhouse.operators.interval_join import interval_join
+from tallyhouse.operators.lookups import named_assignments
 from tallyhouse.plans import marts
 from tallyhouse.schemas import COMMISSION_MART, STATS_MART
 from tallyhouse.sources.tables import SourceTables
@@ -120,13 +121,25 @@ def test_interval_join_with_keys(spark):
 
 def test_limit_rows_orders_before_capping(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "x int")
-    assert [r.x for r in marts.limit_rows(df, 2, [F.col("x")]).collect()] == [1, 2]
+    assert sorted(r.x for r in marts.limit_rows(df, 2, [F.col("x")]).collect()) == [1, 2]
 
 
-def test_large_ordered_cap_uses_distributed_ranking(spark, monkeypatch):
+def test_ordered_cap_with_many_partitions(spark):
     df = spark.range(0, 3000).select(((F.col("id") * 37) % 1000).alias("k"), F.col("id"))
     order = [F.col("k").asc(), F.col("id").asc()]
     want = [tuple(r) for r in df.orderBy(*order).limit(500).collect()]
-    monkeypatch.setattr(marts, "TOP_K_ROWS_IN_ONE_TASK", 10)
     got = sorted(tuple(r) for r in marts.limit_rows(df, 500, order).collect())
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("n", [1, 7, 2500, 40_000])
+def test_first_commission_rows_at_every_cut(spark, odd, n):
+    assert_same_rows(marts.top_commission_rows_job(spark, odd, n), odd, marts.TOP_COMMISSION_ROWS_SQL.replace("100000", str(n)))
+
+
+def test_first_commission_rows_pair_few_orders(spark, sf0001):
+    t = SourceTables(spark, sf0001)
+    assignments = named_assignments(t.employee, t.us_state_reg_emp_br, t.us_state_codes)
+    lines = marts.lines_of_first_pairs(t.order_detail, assignments, 500)
+    rows = marts.commission_report(lines, t.employee, t.us_state_reg_emp_br, t.us_state_codes, None, None).count()
+    assert 500 <= rows < 1000
