@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,7 +109,8 @@ def replace_partition_range(
 ) -> list[dt.date]:
     """Replace the partitions whose day lies in [lo, hi] with ``df``'s rows of those days.
 
-    Days with incoming rows are rewritten by dynamic partition overwrite.
+    Days with incoming rows are rewritten by dynamic partition overwrite, and
+    the write itself reports which these are, so ``df`` is computed once.
     Days in the range that the table holds but the input no longer has are
     emptied afterwards, so the range ends up exactly equal to the input.
     Partitions outside the range are never touched. Returns the emptied days.
@@ -121,8 +122,10 @@ def replace_partition_range(
         return []
     rows = partition_last(df.where(in_closed_range(partition_col, lo, hi)), partition_col)
     existed = table_exists(spark, path)
+    landed = Observation()
     (
-        rows.hint("rebalance", partition_col)
+        rows.observe(landed, F.collect_set(partition_col).alias("days"))
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -132,8 +135,7 @@ def replace_partition_range(
         return []
     schema = rows.schema
     held = spark.read.schema(schema).parquet(path).where(in_closed_range(partition_col, lo, hi)).select(partition_col)
-    incoming = rows.select(partition_col)
-    stale = sorted(r[0] for r in held.distinct().subtract(incoming.distinct()).collect())
+    stale = sorted({r[0] for r in held.distinct().collect()} - set(landed.get["days"]))  # a value per day of the range
     if stale:
         _empty_partitions(spark, path, schema, partition_col, stale)
     return stale

@@ -8,22 +8,26 @@ The result is the sum of the partials; because the rule looks only at the
 row itself, it does not depend on how the stream was cut into batches. A
 day is final once the stream has seen a row that arrived after its
 allowance ended; its on-time figures are then recorded once, by the batch
-that finalised it.
+that finalised it. A day first heard of after that is final at once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhouse.functions.dates import wall_clock
+from tallyhouse.functions.dates import month_start, wall_clock
 from tallyhouse.functions.money import to_money
 from tallyhouse.schemas import MONEY_SUM
 from tallyhouse.sinks.warehouse import table_exists
 from tallyhouse.streaming.common import landing_stream, run_available
 
 LATENESS_DAYS = 2
+PARTIALS = "trans_date date, sales decimal(18,2), lines long, late_rows long, seen_until timestamp_ntz, batch_id long, month date"
+FINAL = "trans_date date, sales decimal(18,2), lines long, batch_id long"
 
 
 def on_time(lateness_days: int = LATENESS_DAYS) -> F.Column:
@@ -48,31 +52,36 @@ def _write_batch(batch: DataFrame, batch_id: int, out: str, lateness_days: int =
     is final once that passes its allowance; the batch that first passes it
     writes the day's sales and lines to ``final/batch_id=b``. On-time rows
     arrive before that point, so these figures never change afterwards;
-    only the count of late rows can still grow. Every output of a batch is
-    written under its id and replaced if the batch runs again.
+    only the count of late rows can still grow. A day that was due before this
+    batch and has no record yet had no row before it either, so its figures are
+    this batch's own. Partial sums are filed by month, and only the months of
+    newly due days are read again. Every output of a batch is written under its
+    id and replaced if the batch runs again.
     """
     spark = batch.sparkSession
     parts = batch_partials(batch, lateness_days)
-    parts.write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+    own = f"{out}/partials/batch_id={batch_id}"
+    parts.withColumn("month", month_start("trans_date")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(own)
+    mine = spark.read.schema(PARTIALS).parquet(own)
     prev_seen = None
     if batch_id > 0 and table_exists(spark, f"{out}/progress/batch_id={batch_id - 1}"):
         prev_seen = spark.read.parquet(f"{out}/progress/batch_id={batch_id - 1}").first()["seen"]
-    batch_seen = spark.read.parquet(f"{out}/partials/batch_id={batch_id}").agg(F.max("seen_until")).first()[0]
+    batch_seen = mine.agg(F.max("seen_until")).first()[0]
     seen = max([v for v in (prev_seen, batch_seen) if v is not None], default=None)
     spark.createDataFrame([(seen,)], "seen timestamp_ntz").write.mode("overwrite").parquet(f"{out}/progress/batch_id={batch_id}")
     if seen is None:
         return
     deadline = F.to_timestamp_ntz(F.date_add("trans_date", 1 + lateness_days))
-    newly = deadline <= wall_clock(seen)
-    if prev_seen is not None:
-        newly = newly & (deadline > wall_clock(prev_seen))
-    done = (
-        spark.read.parquet(f"{out}/partials")
-        .where(F.col("batch_id") <= batch_id)
-        .where(newly)
-        .groupBy("trans_date")
-        .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"), F.sum("lines").cast("bigint").alias("lines"))
-    )
+    figures = [F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"), F.sum("lines").cast("bigint").alias("lines")]
+    earlier = spark.read.schema(PARTIALS).parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id).where(deadline <= wall_clock(seen))
+    if prev_seen is None:
+        done = earlier.groupBy("trans_date").agg(*figures)
+    else:
+        first_day = (prev_seen - dt.timedelta(days=1 + lateness_days)).date()  # no day before it falls due now
+        newly = earlier.where((F.col("month") >= F.lit(first_day.replace(day=1))) & (deadline > wall_clock(prev_seen)))
+        overdue = mine.where(deadline <= wall_clock(prev_seen))
+        recorded = finalised_days(spark, out).where(F.col("batch_id") < batch_id).select("trans_date")
+        done = newly.groupBy("trans_date").agg(*figures).unionByName(overdue.join(recorded, "trans_date", "left_anti").groupBy("trans_date").agg(*figures))
     done.write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
 
 
@@ -93,7 +102,7 @@ def start_daily_sales(
 
 def daily_sales(spark: SparkSession, out: str) -> DataFrame:
     """Per day: on-time sales (0 if none), on-time lines and late rows, over all committed batches."""
-    parts = spark.read.parquet(f"{out}/partials")
+    parts = spark.read.schema(PARTIALS).parquet(f"{out}/partials")
     return parts.groupBy("trans_date").agg(
         F.coalesce(F.sum("sales"), F.lit(0)).cast(MONEY_SUM).alias("sales"),
         F.sum("lines").cast("bigint").alias("lines"),
@@ -105,8 +114,8 @@ def finalised_days(spark: SparkSession, out: str) -> DataFrame:
     """Days whose lateness allowance has passed, with their final on-time sales and lines."""
     path = f"{out}/final"
     if not table_exists(spark, path):
-        return spark.createDataFrame([], "trans_date date, sales decimal(18,2), lines long, batch_id long")
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], FINAL)
+    return spark.read.schema(FINAL).parquet(path)
 
 
 def daily_sales_until_caught_up(

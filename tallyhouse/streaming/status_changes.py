@@ -1,7 +1,7 @@
 """Emit an event each time a re-sent version of an order line changes its normalised status.
 
 Per-line state (the latest version's time and status) lives in a Parquet
-table bucketed by a hash of the line id, and every micro-batch is handled
+table kept in ranges of line ids, and every micro-batch is handled
 with DataFrame operations only:
 
 1. the batch's distinct versions meet the state of the lines they touch;
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.status import clean_status
 from tallyhouse.session import ensure_checkpoint_dir
-from tallyhouse.sinks.keyed import BUCKET_COL, DEFAULT_BUCKETS, bucket_of
+from tallyhouse.sinks.keyed import BUCKET_COL, BUCKET_KEYS, bucket_of, read_buckets, replace_buckets, with_bucket
 from tallyhouse.sinks.warehouse import table_exists
 from tallyhouse.streaming.common import landing_stream, run_available
 
@@ -41,12 +41,11 @@ STATE_SCHEMA = T.StructType(
         T.StructField("before_at", T.TimestampNTZType()),
         T.StructField("before_status", T.StringType()),
         T.StructField("before_exists", T.BooleanType()),
-        T.StructField(BUCKET_COL, T.IntegerType()),
     ]
 )
 
 
-def _previous_state(spark: SparkSession, state_path: str, touched: DataFrame, batch_id: int, buckets: int) -> DataFrame:
+def _previous_state(spark: SparkSession, state_path: str, touched: DataFrame, batch_id: int, bucket_keys: int) -> DataFrame:
     """(order_item_id, p_at, p_status, p_exists): each touched line's state before this batch."""
     if not table_exists(spark, state_path):
         return touched.select(
@@ -55,9 +54,7 @@ def _previous_state(spark: SparkSession, state_path: str, touched: DataFrame, ba
             F.lit(None).cast("string").alias("p_status"),
             F.lit(False).alias("p_exists"),
         ).where(F.lit(False))
-    touched_buckets = touched.select(bucket_of("order_item_id", buckets).alias(BUCKET_COL)).distinct()
-    # at most ``buckets`` rows
-    state = spark.read.schema(STATE_SCHEMA).parquet(state_path).join(F.broadcast(touched_buckets), BUCKET_COL)
+    state = read_buckets(spark, state_path, STATE_SCHEMA, touched.withColumn(BUCKET_COL, bucket_of("order_item_id", bucket_keys)))
     mine = F.col("batch_id") == F.lit(batch_id)
     return state.join(touched, "order_item_id", "left_semi").select(
         "order_item_id",
@@ -67,14 +64,14 @@ def _previous_state(spark: SparkSession, state_path: str, touched: DataFrame, ba
     )
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: str, state_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out: str, state_path: str, bucket_keys: int = BUCKET_KEYS) -> None:
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     versions = batch.select(
         "order_item_id", "updated_at", "order_id", clean_status("order_status").alias("status")
     ).dropDuplicates(["order_item_id", "updated_at"])
     touched = versions.select("order_item_id").distinct()
-    prev = _previous_state(spark, state_path, touched, batch_id, buckets)
+    prev = _previous_state(spark, state_path, touched, batch_id, bucket_keys)
     fresh = versions.join(prev, "order_item_id", "left").where(
         F.col("p_at").isNull() | (F.col("updated_at") > F.col("p_at"))
     )
@@ -103,26 +100,12 @@ def process_batch(batch: DataFrame, batch_id: int, out: str, state_path: str, bu
         F.col("r.p_at").alias("before_at"),
         F.col("r.p_status").alias("before_status"),
         F.coalesce(F.col("r.p_exists"), F.lit(False)).alias("before_exists"),
-        bucket_of("order_item_id", buckets).alias(BUCKET_COL),
+        bucket_of("order_item_id", bucket_keys).alias(BUCKET_COL),
     )
     if table_exists(spark, state_path):
-        buckets_hit = new_state.select(BUCKET_COL).distinct()
-        # at most ``buckets`` rows
-        kept = (
-            spark.read.schema(STATE_SCHEMA)
-            .parquet(state_path)
-            .join(F.broadcast(buckets_hit), BUCKET_COL)
-            .join(new_state.select("order_item_id"), "order_item_id", "left_anti")
-        )
-        merged = kept.select(*[f.name for f in STATE_SCHEMA.fields]).unionByName(new_state).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(state_path)
-        )
-    else:
-        new_state.select(*[f.name for f in STATE_SCHEMA.fields]).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(state_path)
+        kept = read_buckets(spark, state_path, STATE_SCHEMA, new_state).join(new_state.select("order_item_id"), "order_item_id", "left_anti")
+        new_state = kept.select(*with_bucket(STATE_SCHEMA).names).unionByName(new_state).checkpoint(eager=True)
+    replace_buckets(new_state.select(*with_bucket(STATE_SCHEMA).names), state_path)
 
 
 def start_status_changes(

@@ -212,6 +212,40 @@ def test_keyed_merge_is_order_independent(spark, odd, tmp_path):
     assert r1.count() == od.select("order_item_id").distinct().count()
 
 
+def test_merge_leaves_other_key_ranges_alone(spark, tmp_path):
+    path = tmp_path / "k"
+    rows = spark.range(-150, 10_000).selectExpr("id", "1 as version", "id * 2 as x")
+    keyed.merge_latest(rows.union(spark.sql("SELECT NULL, 1, 5")), str(path), "id", "version", rows.schema, bucket_keys=100)
+    files = lambda: {f: f.stat().st_mtime_ns for f in path.rglob("*.parquet")}
+    before = files()
+    batch = spark.range(9_920, 10_020).selectExpr("id", "2 as version", "0L as x")
+    keyed.merge_latest(batch, str(path), "id", "version", rows.schema, bucket_keys=100)
+    after = files()
+    assert {f.parent.name for f in before if f not in after} == {"first_key=9900"}
+    assert {f.parent.name for f in after if f not in before} == {"first_key=9900", "first_key=10000"}
+    assert all(after[f] == t for f, t in before.items() if f in after)
+    got = {r.id: (r.version, r.x) for r in keyed.read_keyed_table(spark, str(path), rows.schema).collect()}
+    assert got == {i: (2, 0) if i >= 9_920 else (1, i * 2) for i in range(-150, 10_020)} | {None: (1, 5)}
+
+
+def test_range_publish_computes_its_input_once(spark, tmp_path):
+    path = str(tmp_path / "m")
+    days = "DATE'2020-01-01' + CAST(id % {} AS INT) AS d"
+    wh.load_partitioned(spark.range(50).selectExpr("id", days.format(5)), path, "d")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    new = spark.range(30).select(counted("id").alias("id"), F.expr(days.format(3)))
+    assert wh.replace_partition_range(new, path, "d", D(2020, 1, 2), D(2020, 1, 4)) == [D(2020, 1, 4)]
+    assert computed.value <= 30
+    got = {r.d.day: r["count"] for r in spark.read.parquet(path).groupBy("d").count().collect()}
+    assert got == {1: 10, 2: 10, 3: 10, 5: 10}
+
+
 def test_validate_transfer_fails_after_writing(spark, sf0001, tmp_path):
     t = SourceTables(spark, sf0001)
     loads.copy_table(t.customers, str(tmp_path / "c"))

@@ -105,3 +105,19 @@ def test_finalised_days_hold_their_final_figures(spark, sf0001, tmp_path):
     assert all(whole[d] == v for d, v in final.items())
     last_arrival = src.agg(F.max("updated_at")).first()[0]
     assert all(d + dt.timedelta(days=3) <= last_arrival.date() + dt.timedelta(days=1) for d in final)
+
+
+def test_days_with_only_late_rows_are_finalised_once(spark, tmp_path):
+    from tallyhouse.streaming.daily_sales import _write_batch, finalised_days
+
+    def batch(*rows):
+        return spark.createDataFrame([(dt.date(2020, 1, d), dt.datetime(2020, m, at), x) for d, m, at, x in rows], "trans_date date, updated_at timestamp_ntz, order_item_subtotal double")
+
+    out = str(tmp_path / "o")
+    _write_batch(batch((1, 1, 1, 5.0), (9, 1, 10, 7.0)), 0, out)
+    _write_batch(batch((2, 1, 11, 3.0), (1, 1, 11, 9.0)), 1, out)  # day 2 has late rows only; day 1 is final already
+    for _ in range(2):  # the second time as after a restart
+        _write_batch(batch((2, 2, 20, 4.0), (9, 2, 20, 1.0)), 2, out)
+    _write_batch(batch(), 3, out)
+    got = sorted((r.trans_date.day, float(r.sales), r.lines, r.batch_id) for r in finalised_days(spark, out).collect())
+    assert got == [(1, 5.0, 1, 0), (2, 0.0, 0, 1), (9, 7.0, 1, 2)]
