@@ -71,7 +71,6 @@ def work_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="tallyhouse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
