@@ -14,7 +14,9 @@ Only entries that can reach the wanted similarity are worth computing:
 3. *Stars.* In each head column every document is paired with the one whose
    n-grams are the most common, which of edited copies is the text they were
    made from. The products of these pairs are counted exactly, block by block:
-   a first document's row against up to ``BLOCK`` others.
+   a first document's row against up to ``BLOCK`` others. Very common columns
+   are split too: each of their parts has a first document of its own, which
+   is then paired with the first of the whole column.
 4. *Rest.* Documents in one component need no further link between them. What
    remains are pairs of a head column in different components, within the
    sizes' bounds. Each document's set also has a parity map: ``BITS`` bits,
@@ -33,8 +35,9 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shingle_sets
@@ -45,6 +48,7 @@ from tallyhouse.session import written
 SLOT_BITS = 22  # columns are counted in 2 ** SLOT_BITS slots, a fixed size whatever the corpus
 PART_SLOTS = 1 << 16
 BLOCK = 1000
+COPY_PARTS = 256  # that the documents of one set are split into
 K_PART = 20
 BITS = 512  # of a parity map
 FILTER_WORDS = 1 << 18  # of 64 bits, a fixed size whatever the corpus
@@ -99,24 +103,36 @@ def column_counts(counts: DataFrame) -> np.ndarray:
 
 
 def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, usual, columns): the rarest columns of each document, and how common its columns are on average."""
+    """(doc_id, n, print_a, usual, columns): the rarest columns of each document, and how common its columns are on average.
+
+    Each column comes with the ``part`` of it that the document is in: 0 for a
+    column that stays in one piece, else from 1. A part has about ``BLOCK``
+    documents, or as many as a few slots hold by chance in a large corpus.
+    Columns of like counts are split alike, so copies of a page stay together.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
+    whole = max(BLOCK, 4 * int(common.mean()))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns, n, usual = [], [], []
-            for s in shingle_sets(batch["text"], size):
+            columns, parts, n, prints, usual = [], [], [], [], []
+            for s, at in zip(shingle_sets(batch["text"], size), pd.util.hash_array(batch["doc_id"].to_numpy()).tolist()):
                 least = -(-percent * len(s) // 100)
                 counts = shared.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 order = np.argsort(counts, kind="stable")
                 usual.append(float(np.log1p(counts).mean()) if len(s) else 0.0)
-                columns.append(s[order[: len(s) - least + 1 + len(s) // K_PART]] if len(s) else s)
+                head = order[: len(s) - least + 1 + len(s) // K_PART] if len(s) else order
+                columns.append(s[head])
+                splits = 1 << np.ceil(np.log2(np.maximum(counts[head] / whole, 1))).astype(np.int64)
+                parts.append(np.where(splits > 1, 1 + (at >> 32) % splits, 0))
                 n.append(len(s))
+                prints.append(np.sum(s))
             ends = np.cumsum([0, *map(len, columns)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(columns).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(usual, pa.float64()), lists], ["doc_id", "n", "usual", "columns"])
+            placed = pa.StructArray.from_arrays([pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.concatenate(parts), pa.int32())], ["column", "part"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), placed)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(usual, pa.float64()), lists], ["doc_id", "n", "print_a", "usual", "columns"])
 
-    return docs.mapInArrow(heads, "doc_id long, n long, usual double, columns array<long>")
+    return docs.mapInArrow(heads, "doc_id long, n long, print_a long, usual double, columns array<struct<column: long, part: int>>")
 
 
 def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -133,6 +149,31 @@ def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(bits), "word").where("getbit(bits, bit) = 1").select(*docs.columns)
 
 
+def equal_sets(sizes: DataFrame) -> DataFrame:
+    """(doc_id, n, print_a, first) for every document but the first of those with the same set; links lead to that one in two steps at most.
+
+    The documents of one set are split into parts, so that no task gets all copies of a text.
+    """
+    prints = ["n_shingles", "print_a", "print_b"]
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS))
+    near = sizes.where("n_shingles > 0").select("doc_id", *prints, F.min("doc_id").over(Window.partitionBy(*prints, part)).alias("first"))
+    near = written(near, "copies")
+    firsts = near.where("doc_id = first").withColumn("first", F.min("doc_id").over(Window.partitionBy(*prints)))
+    return near.unionByName(firsts).where("doc_id > first").select("doc_id", F.col("n_shingles").alias("n"), "print_a", "first")
+
+
+def star_pairs(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(column, doc_id, n) of columns that may have several documents, and (doc_id, n, first, first_n) pairs, one per column they share."""
+    group = "partition by column, part"
+    marked = columns.select(
+        "*", F.expr(f"max(struct(usual, doc_id, n)) over ({group})").alias("f"), F.expr(f"min(doc_id) over ({group}) < max(doc_id) over ({group})").alias("met")
+    )
+    shared = written(marked.where("met or part > 0").select("column", "part", "doc_id", "n", "f"), "heads")
+    firsts = shared.where("part > 0 and doc_id = f.doc_id").select("column", "doc_id", "n", F.expr("max(f) over (partition by column)").alias("f"))
+    pairs = shared.select("doc_id", "n", "f").unionByName(firsts.select("doc_id", "n", "f")).where("doc_id <> f.doc_id")
+    return shared.select("column", "doc_id", "n"), pairs.select("doc_id", "n", F.col("f.doc_id").alias("first"), F.col("f.n").alias("first_n"))
+
+
 def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (doc_id, first) ``pairs`` whose sets are similar enough, counted exactly.
 
@@ -191,22 +232,15 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     found = written(profiles(docs, size), "profiles")
     sizes = found.where("part is null")
-    same = sizes.where("n_shingles > 0").groupBy("n_shingles", "print_a", "print_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copies = written(
-        sizes.join(same.where("first < last"), ["n_shingles", "print_a", "print_b"]).where("doc_id > first").select("doc_id", "first"), "copies"
-    )
+    copies = written(equal_sets(sizes), "copies")
 
     heads = head_columns(docs, size, percent, column_counts(found.where("part is not null")))
-    columns = heads.join(copies, "doc_id", "left_anti").select("doc_id", "n", "usual", F.explode("columns").alias("column"))
-    column = "partition by column"
-    shared = columns.select(
-        "*", F.expr(f"max(struct(usual, doc_id, n)) over ({column})").alias("f"), F.expr(f"min(doc_id) over ({column}) < max(doc_id) over ({column})").alias("met")
-    )
-    shared = written(shared.where("met").select("column", "doc_id", "n", F.col("f.doc_id").alias("first"), F.col("f.n").alias("first_n")), "heads")
+    columns = heads.join(copies, ["doc_id", "n", "print_a"], "left_anti").select("doc_id", "n", "usual", F.inline("columns"))
+    shared, pairs = star_pairs(columns)
 
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     enough = F.col("shared") > F.floor(F.col("n") / K_PART)
-    stars = shared.where("doc_id <> first").where(near.format("n", "first_n")).groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "first_n")).alias("n"))
+    stars = pairs.where(near.format("n", "first_n")).groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "first_n")).alias("n"))
     stars = written(stars.where(enough).select("doc_id", "first"), "stars")
     links = linked(docs, stars, size, percent)
 
@@ -229,7 +263,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     )
     more = linked(docs, rest, size, percent)
 
-    joined = groups.select("doc_id", F.col("component").alias("first")).unionByName(more).unionByName(copies)
+    joined = groups.select("doc_id", F.col("component").alias("first")).unionByName(more).unionByName(copies.select("doc_id", "first"))
     components = connected_components(joined).withColumnRenamed("node", "doc_id")
     each = sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return each.join(components, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

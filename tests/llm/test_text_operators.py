@@ -57,7 +57,9 @@ def _sets(texts, size):
     return out
 
 
-def test_ngram_components_match_brute_force(spark, texts):
+@pytest.mark.parametrize("block", [1000, 3])  # columns of more documents are split
+def test_ngram_components_match_brute_force(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     ids = random.Random(1).sample(range(1000), len(texts))
     sets = dict(zip(ids, _sets(texts, 4)))
     label = {i: i for i in ids}
@@ -75,6 +77,12 @@ def test_ngram_components_match_brute_force(spark, texts):
     assert ngram_join.ngram_components(df.limit(0)).count() == 0
 
 
+def test_ngram_links_of_all_texts_under_one_id(spark):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    df = docs_frame(spark, [(1, a, None), (2, b + " more", None), (3, a, None), (3, b, None), (4, "x", None)])
+    assert {r.doc_id: r.component_id for r in ngram_join.ngram_components(df).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_packing_is_whole_and_tight(spark):
     rnd = random.Random(2)
     rows = [(i, " ".join("ab"[rnd.random() < 0.5] for _ in range(rnd.randint(0, 90))), None) for i in range(400)] + [(7, None, None), (None, "a b", None)]
