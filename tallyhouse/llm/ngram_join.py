@@ -103,7 +103,7 @@ def column_counts(counts: DataFrame) -> np.ndarray:
 
 
 def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, print_a, usual, columns): the rarest columns of each document, and how common its columns are on average.
+    """(doc_id, n, usual, columns): the rarest columns of each document, and how common its columns are on average.
 
     Each column comes with the ``part`` of it that the document is in: 0 for a
     column that stays in one piece, else from 1. A part has about ``BLOCK``
@@ -115,7 +115,7 @@ def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            columns, parts, n, prints, usual = [], [], [], [], []
+            columns, parts, n, usual = [], [], [], []
             for s, at in zip(shingle_sets(batch["text"], size), pd.util.hash_array(batch["doc_id"].to_numpy()).tolist()):
                 least = -(-percent * len(s) // 100)
                 counts = shared.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
@@ -126,13 +126,12 @@ def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -
                 splits = 1 << np.ceil(np.log2(np.maximum(counts[head] / whole, 1))).astype(np.int64)
                 parts.append(np.where(splits > 1, 1 + (at >> 32) % splits, 0))
                 n.append(len(s))
-                prints.append(np.sum(s))
             ends = np.cumsum([0, *map(len, columns)])
             placed = pa.StructArray.from_arrays([pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.concatenate(parts), pa.int32())], ["column", "part"])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), placed)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(usual, pa.float64()), lists], ["doc_id", "n", "print_a", "usual", "columns"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(usual, pa.float32()), lists], ["doc_id", "n", "usual", "columns"])
 
-    return docs.mapInArrow(heads, "doc_id long, n long, print_a long, usual double, columns array<struct<column: long, part: int>>")
+    return docs.mapInArrow(heads, "doc_id long, n long, usual float, columns array<struct<column: long, part: int>>")
 
 
 def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -150,16 +149,17 @@ def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def equal_sets(sizes: DataFrame) -> DataFrame:
-    """(doc_id, n, print_a, first) for every document but the first of those with the same set; links lead to that one in two steps at most.
+    """(doc_id, first): a document with the same set for each text, or the document itself if it is the first one.
 
+    The first of all is reached in two steps at most.
     The documents of one set are split into parts, so that no task gets all copies of a text.
     """
     prints = ["n_shingles", "print_a", "print_b"]
     part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS))
     near = sizes.where("n_shingles > 0").select("doc_id", *prints, F.min("doc_id").over(Window.partitionBy(*prints, part)).alias("first"))
     near = written(near, "copies")
-    firsts = near.where("doc_id = first").withColumn("first", F.min("doc_id").over(Window.partitionBy(*prints)))
-    return near.unionByName(firsts).where("doc_id > first").select("doc_id", F.col("n_shingles").alias("n"), "print_a", "first")
+    firsts = near.where("doc_id = first").select("doc_id", F.min("doc_id").over(Window.partitionBy(*prints)).alias("first"))
+    return near.where("doc_id > first").select("doc_id", "first").unionByName(firsts)
 
 
 def star_pairs(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -232,20 +232,21 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     found = written(profiles(docs, size), "profiles")
     sizes = found.where("part is null")
-    copies = written(equal_sets(sizes), "copies")
+    equal = written(equal_sets(sizes), "equal")
+    done = written(equal.groupBy("doc_id").agg(F.expr("every(doc_id > first)").alias("copied")).where("copied").select("doc_id"), "done")
 
     heads = head_columns(docs, size, percent, column_counts(found.where("part is not null")))
-    columns = heads.join(copies, ["doc_id", "n", "print_a"], "left_anti").select("doc_id", "n", "usual", F.inline("columns"))
-    shared, pairs = star_pairs(columns)
+    # copies go after the pairing, when rows are few and short; as first documents they lead to the same component
+    shared, pairs = star_pairs(heads.select("doc_id", "n", "usual", F.inline("columns")))
 
     near = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
     enough = F.col("shared") > F.floor(F.col("n") / K_PART)
     stars = pairs.where(near.format("n", "first_n")).groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "first_n")).alias("n"))
-    stars = written(stars.where(enough).select("doc_id", "first"), "stars")
+    stars = written(stars.where(enough).select("doc_id", "first").join(done, "doc_id", "left_anti"), "stars")
     links = linked(docs, stars, size, percent)
 
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    labelled = shared.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    groups = connected_components(links.unionByName(equal.where("doc_id > first"))).withColumnRenamed("node", "doc_id")
+    labelled = shared.join(done, "doc_id", "left_anti").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("column").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("column")
     parity = sizes.select("doc_id", F.col("n_shingles").alias("n"), "parity")
     open_ = written(labelled.join(mixed, "column").join(parity, ["doc_id", "n"]).select("column", "doc_id", "n", "component", "parity"), "open")
@@ -263,7 +264,7 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     )
     more = linked(docs, rest, size, percent)
 
-    joined = groups.select("doc_id", F.col("component").alias("first")).unionByName(more).unionByName(copies.select("doc_id", "first"))
+    joined = groups.select("doc_id", F.col("component").alias("first")).unionByName(more)
     components = connected_components(joined).withColumnRenamed("node", "doc_id")
     each = sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return each.join(components, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
