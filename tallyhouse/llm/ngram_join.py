@@ -164,14 +164,14 @@ def equal_sets(sizes: DataFrame) -> DataFrame:
 
 def star_pairs(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(column, doc_id, n) of columns that may have several documents, and (doc_id, n, first, first_n) pairs, one per column they share."""
-    group = "partition by column, part"
+    group = "partition by column, part"  # of equally common documents the smallest doc_id leads, which of copies is the one kept
     marked = columns.select(
-        "*", F.expr(f"max(struct(usual, doc_id, n)) over ({group})").alias("f"), F.expr(f"min(doc_id) over ({group}) < max(doc_id) over ({group})").alias("met")
+        "*", F.expr(f"max(struct(usual, ~doc_id as back, n)) over ({group})").alias("f"), F.expr(f"min(doc_id) over ({group}) < max(doc_id) over ({group})").alias("met")
     )
     shared = written(marked.where("met or part > 0").select("column", "part", "doc_id", "n", "f"), "heads")
-    firsts = shared.where("part > 0 and doc_id = f.doc_id").select("column", "doc_id", "n", F.expr("max(f) over (partition by column)").alias("f"))
-    pairs = shared.select("doc_id", "n", "f").unionByName(firsts.select("doc_id", "n", "f")).where("doc_id <> f.doc_id")
-    return shared.select("column", "doc_id", "n"), pairs.select("doc_id", "n", F.col("f.doc_id").alias("first"), F.col("f.n").alias("first_n"))
+    firsts = shared.where("part > 0 and doc_id = ~f.back").select("column", "doc_id", "n", F.expr("max(f) over (partition by column)").alias("f"))
+    pairs = shared.select("doc_id", "n", "f").unionByName(firsts.select("doc_id", "n", "f")).where("doc_id <> ~f.back")
+    return shared.select("column", "doc_id", "n"), pairs.select("doc_id", "n", F.expr("~f.back").alias("first"), F.col("f.n").alias("first_n"))
 
 
 def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
