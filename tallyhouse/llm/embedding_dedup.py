@@ -1,20 +1,16 @@
 """Near-duplicate vectors by cosine, from int8 tile products with error bounds.
 
-Equal vectors are collapsed first. The rest are dealt to cells, each around a
-pivot, and a vector also visits every other cell in which a linked vector could
-be; a plane halfway between two pivots decides that without loss. In a cell,
-tiles of vectors meet pairwise. A tile product is taken over vectors quantised
-to 8 bits. Each vector's rounding error is known, which bounds how far a
-product can be off; only pairs whose bounds enclose the threshold are computed
-again in double precision. A tile returns counts and enough links to
-join what belongs together, never all pairs.
+Equal vectors are collapsed first. The rest are dealt to blocks, and every two
+blocks meet in one task, tile by tile. The blocks are as few as keep all cores
+busy and a task's memory bounded, since each vector is copied once per block. A
+tile product is taken over vectors quantised to 8 bits. Each vector's rounding
+error is known, which bounds how far a product can be off; only pairs whose
+bounds enclose the threshold are computed again in double precision. A task
+returns counts and enough links to join what belongs together, never all pairs.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +22,9 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.session import written
 
 TILE = 2048
+#: Blocks that many vectors are dealt to, if a block then holds no more than BLOCK_NUMBERS components.
+BLOCKS = 8
+BLOCK_NUMBERS = 1 << 22
 
 
 def quantised(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,69 +66,53 @@ def forest(found: np.ndarray) -> np.ndarray:
         label = new
 
 
-def cells_of(vectors: DataFrame, threshold: float, per_cell: int = 4 * TILE) -> DataFrame:
-    """(id, copies, unit, cell, home): each unit vector in its own cell, and in later cells it may have links in.
+def block_count(vectors: int, dimensions: int) -> int:
+    """How many blocks to deal the vectors to, and so how often each one is copied."""
+    rows = max(TILE, BLOCK_NUMBERS // max(dimensions, 1))
+    return max(1, min(BLOCKS, -(-vectors // TILE)), -(-vectors // rows))
 
-    Pivots are vectors themselves, chosen by a hash: one for ``per_cell``
-    vectors and 256 at most, which bounds what the driver holds. They decide
-    how much work is saved, not what is found.
-    """
-    wanted = min(256, 1 + vectors.count() // per_cell)
-    rows = vectors.orderBy(F.xxhash64("id")).limit(wanted).collect()
-    pivots = np.array([r["unit"] for r in rows]) if rows else np.zeros((1, 1))
-    apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
-    reach = math.sqrt(max(0.0, 1 - threshold * threshold)) + 1e-9 if threshold > 0 else math.inf
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = matrix(batch["unit"]) @ pivots.T
-            home = near.argmax(axis=1)
-            # how far the vector is from the plane between its pivot and another, beyond which the other cell begins
-            beyond = near[np.arange(len(home)), home][:, None] - near <= reach * apart[home] + 1e-12
-            row, cell = np.nonzero(beyond & (np.arange(len(pivots)) >= home[:, None]))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c].take(pa.array(row)) for c in ("id", "copies", "unit")), pa.array(cell.astype(np.int32)), pa.array(cell == home[row])],
-                ["id", "copies", "unit", "cell", "home"],
-            )
-
-    return vectors.mapInArrow(deal, "id long, copies long, unit array<double>, cell int, home boolean")
-
-
-def tile_links(dealt: DataFrame, threshold: float) -> DataFrame:
-    """(id, n_links, joined): per tile, how many vectors each vector is linked with, and one it is joined with."""
-    sizes = dealt.groupBy("cell").agg(
-        F.ceil(F.count_if("home") / TILE).cast("int").alias("homes"), F.ceil(F.count_if(~F.col("home")) / TILE).cast("int").alias("guests")
-    )
-    placed = dealt.join(F.broadcast(sizes), "cell")  # 256 rows at most
-    # homes meet homes and guests; guests of one cell meet in a cell of their own
-    block = F.when(F.col("home"), F.pmod(F.xxhash64("id"), "homes")).otherwise(F.col("homes") + F.pmod(F.xxhash64("id"), "guests")).cast("int")
-    others = F.when(F.col("home"), F.sequence(F.lit(0), F.col("homes") + F.col("guests") - 1)).otherwise(
-        F.when(F.col("homes") > 0, F.sequence(F.lit(0), F.col("homes") - 1))
-    )
-    tiles = placed.withColumn("block", block).withColumn("other", F.explode(others)).select(
-        "cell", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "unit"
+
+def tile_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(id, n_links, joined) from (id, copies, unit): parts of how many vectors each one is linked with, and ones it is joined with."""
+    n, dimensions = vectors.agg(F.count(F.lit(1)), F.max(F.size("unit"))).first()
+    blocks = block_count(n, dimensions or 0)
+    placed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    pairs = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "unit"
     )
 
     def multiply(key: tuple, table: pa.Table) -> pa.Table:
-        _, i, j = (k.as_py() for k in key)
+        i, j = (k.as_py() for k in key)
         block = table["block"].to_numpy()
         ids, copies, units = table["id"].to_numpy(), table["copies"].to_numpy(), matrix(table["unit"])
-        a, b = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        found = links_between(units[a], units[b], threshold)
-        if i == j:
-            np.fill_diagonal(found, False)
-        linked = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
-        found = found[np.ix_(*linked)]
-        a, b = a[linked[0]], b[linked[1]]
-        n = [found @ copies[b], copies[a] @ found]
-        both = np.concatenate([a, b])
-        if i == j:
-            n[1] = np.zeros(len(b), np.int64)  # the same vectors again
-        return pa.table({"id": ids[both], "n_links": np.concatenate(n).astype(np.int64), "joined": ids[both[forest(found)]] if len(both) else ids[both]})
-
-    return tiles.groupBy("cell", "i", "j").applyInArrow(multiply, "id long, n_links long, joined long")
+        first, second = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        n_links = np.zeros(len(ids), np.int64)
+        joins = [np.empty((2, 0), np.int64)]
+        for x in range(0, len(first), TILE):
+            for y in range(x if i == j else 0, len(second), TILE):
+                a, b = first[x : x + TILE], second[y : y + TILE]
+                found = links_between(units[a], units[b], threshold)
+                same = i == j and x == y
+                if same:
+                    np.fill_diagonal(found, False)
+                linked = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+                if not len(linked[0]):
+                    continue
+                found, a, b = found[np.ix_(*linked)], a[linked[0]], b[linked[1]]
+                n_links[a] += found @ copies[b]
+                if not same:
+                    n_links[b] += copies[a] @ found
+                both = np.concatenate([a, b])
+                joins.append(np.stack([ids[both], ids[both[forest(found)]]]))
+        node, joined = np.concatenate(joins, axis=1)
+        counted, apart = np.flatnonzero(n_links), node != joined
+        return pa.table({
+            "id": np.concatenate([ids[counted], node[apart]]),
+            "n_links": np.concatenate([n_links[counted], np.zeros(apart.sum(), np.int64)]),
+            "joined": np.concatenate([ids[counted], joined[apart]]),
+        })
+
+    return pairs.groupBy("i", "j").applyInArrow(multiply, "id long, n_links long, joined long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -146,7 +129,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     usable = usable.withColumn("norm", F.sqrt(squares)).select("id", F.transform("vec", lambda x: x / F.col("norm")).alias("unit"))
     usable = written(usable, "vectors")
     firsts = written(usable.groupBy("unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).select("id", "copies", "unit"), "distinct-vectors")
-    tiles = written(tile_links(cells_of(firsts, threshold), threshold), "tile-links")
+    tiles = written(tile_links(firsts, threshold), "tile-links")
     counts = tiles.groupBy("id").agg(F.sum("n_links").alias("links"))
     components = connected_components(tiles.where("id <> joined").select("id", "joined"))
     first = firsts.join(counts, "id", "left").join(components, F.col("id") == components["node"], "left").select(

@@ -43,6 +43,19 @@ def test_near_duplicate_vectors_match_brute_force(spark, vectors, monkeypatch):
     assert embedding_dedup.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_are_copied_to_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 16)
+    rnd = np.random.default_rng(5)
+    units = rnd.normal(size=(800, 4))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    df = spark.createDataFrame([(i, 1, u.tolist()) for i, u in enumerate(units)], "id long, copies long, unit array<double>")
+    got = embedding_dedup.tile_links(df, 0.9).groupBy("id").agg({"n_links": "sum"}).collect()
+    want = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert {r[0]: r[1] for r in got} == {i: n for i, n in enumerate(want) if n}
+    assert embedding_dedup.block_count(800, 4) == embedding_dedup.block_count(400_000, 64) == 8  # not one for each tile
+    assert embedding_dedup.block_count(4_000_000, 64) == 62  # a block's memory is bounded
+
+
 def test_quantisation_bounds_hold_at_the_threshold():
     rnd = np.random.default_rng(1)
     a = rnd.normal(size=(300, 24))
