@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedupe import clean_lines
+from tallyhouse.operators.ranking import global_positions
 from tallyhouse.sources.tables import SourceTables
 
 MIN_SUPPORT = 0.002
@@ -47,6 +48,22 @@ def product_pair_counts(order_detail: DataFrame, min_support: float = MIN_SUPPOR
     )
 
 
+def int_numbers(table: DataFrame, column: str) -> DataFrame | None:
+    """(known, number): a 32-bit number for each id in ``column``; None if every id is one already."""
+    lo, hi = table.agg(F.min(column), F.max(column)).first()
+    if lo is None or -(1 << 31) <= lo <= hi < 1 << 31:
+        return None
+    return global_positions(table.where(F.col(column).isNotNull()).select(F.col(column).alias("known")).distinct(), [F.col("known")], "number")
+
+
+def exchanged(df: DataFrame, column: str, numbers: DataFrame | None, given: str, wanted: str) -> DataFrame:
+    """``df`` with the values of ``column`` taken from ``given`` to ``wanted`` in ``numbers``, or as it is without them."""
+    if numbers is None:
+        return df
+    pairs = numbers.select(F.col(given).alias("_given"), F.col(wanted).alias("_wanted"))
+    return df.join(pairs, F.col(column) == F.col("_given")).withColumn(column, F.col("_wanted")).drop("_given", "_wanted")
+
+
 def product_recommendations(
     order_detail: DataFrame,
     customers: DataFrame,
@@ -62,7 +79,8 @@ def product_recommendations(
 
     Implicit-feedback ALS factorises the customer x product purchase matrix
     (line counts as confidence) without ever pairing customers or products
-    with each other. Scores are dot products of the factors: product
+    with each other. It takes 32-bit ids only, so longer ones are numbered for
+    it. Scores are dot products of the factors: product
     factors (one row per catalogue product, size-checked) are broadcast and
     each task scores its own customers in vectorised batches, keeping the
     best ``k`` products the customer has not bought. The defaults (rank 16,
@@ -94,19 +112,21 @@ def product_recommendations(
         seed=seed,
         coldStartStrategy="drop",
     )
-    model = als.fit(bought)
-    item_factors = model.itemFactors
+    users, items = int_numbers(customers, "customer_id"), int_numbers(products, "product_id")
+    model = als.fit(exchanged(exchanged(bought, "customer_id", users, "known", "number"), "product_id", items, "known", "number"))
+    item_factors = exchanged(model.itemFactors, "id", items, "number", "known")
     n_items = item_factors.count()
     if n_items > 5_000_000:
         raise ValueError("product catalogue too large to score by broadcast")
-    items = item_factors.toPandas()
-    item_ids = items["id"].to_numpy(dtype=np.int64)
-    item_mat = np.vstack(items["features"].to_numpy()).astype(np.float32) if len(items) else np.zeros((0, rank), np.float32)
+    scored = item_factors.toPandas()
+    item_ids = scored["id"].to_numpy(dtype=np.int64)
+    item_mat = np.vstack(scored["features"].to_numpy()).astype(np.float32) if len(scored) else np.zeros((0, rank), np.float32)
     spark = order_detail.sparkSession
     b_ids = spark.sparkContext.broadcast(item_ids)
     b_mat = spark.sparkContext.broadcast(item_mat)
     owned = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("owned"))
-    users = model.userFactors.select(F.col("id").alias("customer_id"), "features").join(owned, "customer_id", "left")
+    buyers = exchanged(model.userFactors, "id", users, "number", "known")
+    users = buyers.select(F.col("id").alias("customer_id"), "features").join(owned, "customer_id", "left")
 
     # scores of at most this many (customer, product) cells are held at once
     cells = 1 << 22

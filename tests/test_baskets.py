@@ -54,3 +54,14 @@ def test_recommendations_on_held_out_purchases(spark, sf001):
         top = [p for p in popular if p not in own.get(c, set())][:10]
         base += len(set(top) & products)
     assert hits >= 0.9 * base > 0
+
+
+def test_recommendations_take_ids_beyond_32_bits(spark, sf0001):
+    t = SourceTables(spark, sf0001)
+    far = 1 << 40
+    lines = t.order_detail.withColumn("order_customer_id", F.col("order_customer_id") + far).withColumn("order_item_product_id", F.col("order_item_product_id") + far)
+    customers, products = t.customers.withColumn("customer_id", F.col("customer_id") + far), t.products.withColumn("product_id", F.col("product_id") + far)
+    recs = baskets.product_recommendations(lines, customers, products, max_iter=2)
+    near = baskets.product_recommendations(t.order_detail, t.customers, t.products, max_iter=2)
+    assert recs.count() == near.count() > 0
+    assert recs.join(customers, "customer_id", "left_anti").count() == recs.join(products, "product_id", "left_anti").count() == 0
