@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import read_table, slices
-from tallyhouse.session import written
 
 RUN = 4
 BUCKET_BITS = 16
 #: What a log ratio of 1 is as a whole number.
 UNIT = 1 << 20
+#: Steps of a score of 1 in which labelled documents are counted to find the threshold.
+STEPS = 1 << 14
 WINDOW = 8
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -141,45 +142,48 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def best_cut(good: np.ndarray, bad: np.ndarray, slack: float = 0.01) -> float:
+def best_cut(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, slack: float = 0.01) -> float:
     """Where to part good scores from bad ones; without bad scores, nothing is cut.
 
+    ``good`` and ``bad`` count the scores in each of the ascending ``steps``.
     The share of bad scores below the cut less that of good ones comes within
     ``slack`` of the most possible. The lowest such cut is taken: losing a good
     text costs more than keeping a bad one.
     """
-    if not len(good) or not len(bad):
+    if not good.sum() or not bad.sum():
         return -np.inf
-    scores = np.unique(np.concatenate([good, bad]))
-    right = np.searchsorted(np.sort(bad), scores) / len(bad) - np.searchsorted(np.sort(good), scores) / len(good)
+    right = (np.cumsum(bad) - bad) / bad.sum() - (np.cumsum(good) - good) / good.sum()
     at = int(np.flatnonzero(right >= right.max() - slack)[0])
-    return float((scores[at] + scores[max(at - 1, 0)]) / 2)
+    return float(steps[at] + steps[at - 1] + 1) / 2 / STEPS if at else float(steps[0]) / STEPS
 
 
-def labelled_quality(docs: DataFrame, labels: DataFrame, limit: int = 8000) -> DataFrame:
-    """(text, good) of up to ``limit`` documents with a quality label, chosen by a hash of doc_id."""
-    chosen = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
-    chosen = written(chosen.orderBy(F.xxhash64("doc_id"), "good").limit(limit), "labels")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return written(texts.join(F.broadcast(chosen), "doc_id").select("text", "good"), "labelled")  # at most ``limit`` ids
+def labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, good) of all documents with a quality label."""
+    known = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").cast("long"), (F.col("quality") == 1).alias("good"))
+    return known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
 
 
 def learn_likeness(docs: DataFrame, labelled: DataFrame, smoothing: float = 0.5) -> Likeness:
     """Compare trusted documents, the good ones of ``labelled``, with all of ``docs``.
 
     The threshold is the cut that tells good from bad labelled documents best
-    among those that pass the base rules.
+    among those that pass the base rules. Every labelled document counts; what
+    comes to the driver has a row per bucket or per step of the score.
     """
-    trusted, raw = (c + smoothing for c in (bucket_counts(labelled.where("good")), bucket_counts(docs)))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    trusted, raw = (c + smoothing for c in (bucket_counts(texts.join(labelled.where("good"), "doc_id")), bucket_counts(texts)))
     likeness = Likeness(np.rint(UNIT * (np.log(trusted / trusted.sum()) - np.log(raw / raw.sum()))).astype(np.int64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             passed = pa.array(~base_failed(base_measures(batch["text"])))
-            yield pa.RecordBatch.from_arrays([batch["good"], pa.array(likeness.score(batch["text"]))], ["good", "score"]).filter(passed)
+            steps = np.floor(likeness.score(batch["text"]) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(steps)], ["doc_id", "step"]).filter(passed)
 
-    scores = labelled.mapInArrow(score, "good boolean, score double").toPandas()
-    likeness.threshold = best_cut(*(scores["score"][scores["good"] == good].to_numpy(float) for good in (True, False)))
+    # texts are scored where they are read, and only their scores meet the labels
+    scores = texts.mapInArrow(score, "doc_id long, step long").join(labelled, "doc_id")
+    counts = scores.groupBy("step").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("step")
+    likeness.threshold = best_cut(*(counts[c].to_numpy(np.int64) for c in ("step", "good", "bad")))
     return likeness
 
 

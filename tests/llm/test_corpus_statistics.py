@@ -156,3 +156,13 @@ def test_quality_rules_learn_from_labels(spark, rows):
     assert {i for i, r in got.items() if r.base_failed} == {300, None, 301}
     unlabelled = quality_rules.learn_likeness(df, quality_rules.labelled_quality(df, labels.limit(0)))
     assert all(r.kept != r.base_failed for r in quality_rules.judge_quality(df, unlabelled).collect())
+
+
+def test_every_labelled_document_moves_the_threshold(spark):
+    # made-up texts: 9,000 good ones and as many bad ones, more than a bounded choice of them would hold
+    docs = spark.range(18_000).selectExpr("id AS doc_id", "repeat(if(id < 9000, concat('river', id, ' stone '), concat('WIN', id, '!! CASH ')), 2) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 9000) AS quality")
+    assert quality_rules.labelled_quality(docs, labels).count() == 18_000
+    steps, good, bad = np.array([-3, 2, 7]), np.array([1, 0, 500]), np.array([400, 100, 1])
+    assert quality_rules.best_cut(steps, good, bad) * quality_rules.STEPS == 5
+    assert quality_rules.best_cut(steps, good, 0 * bad) == -np.inf
