@@ -7,6 +7,7 @@ from tallyhouse.plans import loads
 from tallyhouse.plans.loads import LoadValidationError, Warehouse
 from tallyhouse.schemas import CUSTOMERS, ORDER_DETAIL
 from tallyhouse.sinks import keyed, warehouse as wh
+from tallyhouse.sources import delimited
 from tallyhouse.sources.delimited import csv_seed_scan, read_delimited, stage_delimited, write_seed_csv
 from tallyhouse.sources.jdbc import range_split_scan, split_bounds
 from tallyhouse.sources.parquet import partition_range_scan
@@ -34,6 +35,14 @@ def test_staging_round_trip_keeps_every_value(spark, tmp_path):
     assert _rows(back) == _rows(df)
 
 
+def test_staged_files_are_bounded(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "ROWS_PER_FILE", 100)
+    od = SourceTables(spark, sf0001).order_detail.limit(1000).coalesce(1)
+    stage_delimited(od, str(tmp_path / "od"))
+    assert len(list((tmp_path / "od").glob("part-*"))) == 10
+    assert read_delimited(spark, str(tmp_path / "od"), ORDER_DETAIL).count() == 1000
+
+
 def test_staging_round_trip_order_detail(spark, odd, tmp_path):
     od = SourceTables(spark, odd).order_detail
     path = str(tmp_path / "od")
