@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.shingles import shingle_sets
-from tallyhouse.llm.tables import read_table, slices
+from tallyhouse.llm.tables import likely_among, read_table, slices
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import written
 
@@ -51,7 +51,6 @@ BLOCK = 1000
 COPY_PARTS = 256  # that the documents of one set are split into
 K_PART = 20
 BITS = 512  # of a parity map
-FILTER_WORDS = 1 << 18  # of 64 bits, a fixed size whatever the corpus
 
 
 def parity_maps(sets: list[np.ndarray]) -> pa.Array:
@@ -134,20 +133,6 @@ def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -
     return docs.mapInArrow(heads, "doc_id long, n long, usual float, columns array<struct<column: long, part: int>>")
 
 
-def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``docs`` without most of the rows whose doc_id is not in ``wanted``, so that a join need not shuffle their texts.
-
-    Every wanted doc_id sets one bit of a filter, broadcast as at most
-    FILTER_WORDS rows. The fuller it is, the more other rows pass; wanted
-    ones always do.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
-    word, bit = F.shiftright("place", 6).alias("word"), F.expr("cast(place % 64 as int)").alias("bit")
-    bits = wanted.select(place.alias("place")).select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-    placed = docs.withColumn("place", place).select(*docs.columns, word, bit)
-    return placed.join(F.broadcast(bits), "word").where("getbit(bits, bit) = 1").select(*docs.columns)
-
-
 def equal_sets(sizes: DataFrame) -> DataFrame:
     """(doc_id, first): a document with the same set for each text, or the document itself if it is the first one.
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import read_table, slices
+from tallyhouse.llm.tables import likely_among, read_table, slices
 
 RUN = 4
 BUCKET_BITS = 16
@@ -126,16 +126,18 @@ class Likeness:
 
 
 def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts together."""
+    """How often each bucket occurs in all texts together; a column ``times`` says how often a text counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in slices(batches, "text"):
-            total += np.bincount(buckets(batch["text"])[0], minlength=len(total))
+            found, bounds = buckets(batch["text"])
+            total += np.bincount(found, np.repeat(batch["times"].to_numpy(), np.diff(bounds)), len(total)).astype(np.int64)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["bucket", "n"])
 
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "bucket int, n long")
+    times = F.col("times") if "times" in docs.columns else F.lit(1)
+    counted = docs.select(F.col("text").cast("string"), times.cast("long").alias("times")).mapInArrow(count, "bucket int, n long")
     found = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # one row per bucket at most
     counts = np.zeros(1 << BUCKET_BITS, np.int64)
     counts[found["bucket"]] = found["n"]
@@ -163,6 +165,20 @@ def labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return known.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
 
 
+def trusted_counts(texts: DataFrame, good: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in the texts that join with ``good``, without a shuffle of these texts.
+
+    Texts that pass a filter of the good ids are counted where they are read.
+    This counts some that aren't good, and once only what ``good`` has several
+    times; the ids tell which, and only those texts are joined to set it right.
+    """
+    texts = texts.where("doc_id is not null")
+    times = good.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    passed = likely_among(texts.select("doc_id").distinct(), good).join(times, "doc_id", "left")
+    amiss = passed.select("doc_id", (F.coalesce("n", F.lit(0)) - 1).alias("times")).where("times <> 0")
+    return bucket_counts(likely_among(texts, good)) + bucket_counts(likely_among(texts, amiss).join(amiss, "doc_id"))
+
+
 def learn_likeness(docs: DataFrame, labelled: DataFrame, smoothing: float = 0.5) -> Likeness:
     """Compare trusted documents, the good ones of ``labelled``, with all of ``docs``.
 
@@ -171,7 +187,7 @@ def learn_likeness(docs: DataFrame, labelled: DataFrame, smoothing: float = 0.5)
     comes to the driver has a row per bucket or per step of the score.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    trusted, raw = (c + smoothing for c in (bucket_counts(texts.join(labelled.where("good"), "doc_id")), bucket_counts(texts)))
+    trusted, raw = (c + smoothing for c in (trusted_counts(texts, labelled.where("good")), bucket_counts(texts)))
     likeness = Likeness(np.rint(UNIT * (np.log(trusted / trusted.sum()) - np.log(raw / raw.sum()))).astype(np.int64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

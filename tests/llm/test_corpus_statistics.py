@@ -166,3 +166,41 @@ def test_every_labelled_document_moves_the_threshold(spark):
     steps, good, bad = np.array([-3, 2, 7]), np.array([1, 0, 500]), np.array([400, 100, 1])
     assert quality_rules.best_cut(steps, good, bad) * quality_rules.STEPS == 5
     assert quality_rules.best_cut(steps, good, 0 * bad) == -np.inf
+
+
+def _shuffled_rows(df):
+    """Rows that the shuffles of a frame's last run wrote, the most in one of them."""
+    nodes, most = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_trusted_texts_are_counted_where_they_are_read(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i} of the made-up ones {i * i}") for i in range(400)] + [(7, "the same id again"), (None, "no id")], "doc_id long, text string")
+    good = spark.createDataFrame([(i,) for i in range(0, 400, 3)] + [(9,), (9,), (5000,)], "doc_id long")
+    want = quality_rules.bucket_counts(docs.join(good, "doc_id"))
+    moved, count = [], quality_rules.bucket_counts
+
+    def counted(df):
+        df = df.select("*")
+        df.collect()
+        moved.append(_shuffled_rows(df))
+        return count(df)
+
+    monkeypatch.setattr(quality_rules, "bucket_counts", counted)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert (quality_rules.trusted_counts(docs, good) == want).all()
+        assert moved[0] < 402  # the filter's own rows, not all texts
+        monkeypatch.setattr("tallyhouse.llm.tables.FILTER_WORDS", 2)  # so full that it lets most other ids pass
+        assert (quality_rules.trusted_counts(docs, good) == want).all()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
