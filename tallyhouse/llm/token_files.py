@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.binary_files import FRAME_END, read_files, write_frames
 from tallyhouse.llm.rans import FrequencyTable, decode, encode
 from tallyhouse.llm.tables import read_table, slices, tokenizer_file
-from tallyhouse.llm.tokens import TEXT_BYTES, TextEncoder
+from tallyhouse.llm.tokens import TEXT_BYTES, lasting_encoder
 from tallyhouse.session import ensure_checkpoint_dir, new_run_dir
 
 #: Magic, documents, first id's place in the corpus, bytes of coded ids.
@@ -37,7 +37,7 @@ def id_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_ids: int) -> D
     """(part, first, n, doc_ids, lengths, ids): sorted documents' ids in blocks; ``first`` counts within the part."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = lasting_encoder(tokenizer)
         first, docs_, lengths_, ids_ = 0, [], [], []
 
         def block() -> pa.RecordBatch:

@@ -9,6 +9,7 @@ result is the one that encoding each whole text gives.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,3 +97,12 @@ class TextEncoder:
         self.calls += 1
         self.used[numbers] = self.calls
         return numbers
+
+
+@lru_cache(maxsize=1)
+def lasting_encoder(path: str, max_words: int = 800_000) -> TextEncoder:
+    """An encoder that a Python worker keeps for its later tasks, so that they need not encode the same words again.
+
+    Full, its memory of words takes some 100 MB more in each worker than that of a new encoder.
+    """
+    return TextEncoder(path, max_words)

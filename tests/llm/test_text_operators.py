@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyhouse.llm import language, line_dedup, ngram_join, packing, piece_sampling, rans, token_files, toxicity
 from tallyhouse.llm.tables import tokenizer_file
-from tallyhouse.llm.tokens import TextEncoder
+from tallyhouse.llm.tokens import TextEncoder, lasting_encoder
 from tallyhouse.session import new_run_dir
 
 DOCS = "doc_id long, text string, source string, first string, part string, key string"
@@ -49,6 +49,14 @@ def test_text_encoder_equals_the_tokenizer(texts):
     assert not TextEncoder(tokenizer_file("byte_bpe_50k.json")).by_words
 
 
+def test_later_tasks_know_the_words_of_earlier_ones():
+    path = tokenizer_file("word_bpe_49k.json")
+    first, _ = lasting_encoder(path).encode(pa.array(["made up words"]))
+    later = lasting_encoder(path)
+    assert {"made", "up", "words"} <= set(later.number)
+    assert later.encode(pa.array(["made up words"]))[0].tolist() == first.tolist()
+
+
 def _sets(texts, size):
     out = []
     for t in texts:
