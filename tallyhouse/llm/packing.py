@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import read_table, set_aside, slices, tokenizer_file
-from tallyhouse.llm.tokens import TEXT_BYTES, TextEncoder
+from tallyhouse.llm.tokens import TEXT_BYTES, lasting_encoder
 from tallyhouse.session import written
 
 Packing = list[list[int]]
@@ -36,7 +36,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = lasting_encoder(tokenizer, 400_000)
         for batch in slices(batches, "text", TEXT_BYTES):
             ids, lengths = encoder.encode(batch["text"])
             ends = np.cumsum(lengths)

@@ -57,6 +57,23 @@ def test_later_tasks_know_the_words_of_earlier_ones():
     assert later.encode(pa.array(["made up words"]))[0].tolist() == first.tolist()
 
 
+def test_words_of_letters_are_encoded_together(monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_file("word_bpe_49k.json")), []
+    plain = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda texts: asked.extend(texts) or plain(texts))
+    text = " ".join(a + b + c for a in "bcdfg" for b in "aeiouéß" for c in "lmnrst")  # made-up words
+    assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) <= len(text.split()) / 10
+
+
+def test_words_with_one_hash_keep_their_own_ids(monkeypatch, texts):
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), max_words=50)
+    monkeypatch.setattr("pandas.util.hash_array", lambda words, **_: np.zeros(len(words), np.uint64))
+    for _ in range(2):
+        want = [i for t in texts for i in encoder.tokenizer.encode(t or "", add_special_tokens=False).ids]
+        assert encoder.encode(pa.array(texts))[0].tolist() == want
+
+
 def _sets(texts, size):
     out = []
     for t in texts:
