@@ -51,6 +51,7 @@ BLOCK = 1000
 COPY_PARTS = 256  # that the documents of one set are split into
 K_PART = 20
 BITS = 512  # of a parity map
+NAME = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def parity_maps(sets: list[np.ndarray]) -> pa.Array:
@@ -62,6 +63,15 @@ def parity_maps(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * (BITS // 64), pa.int32()), pa.array(longs))
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Counts below 2 ** 31, compressed: all low bytes first, as the higher ones are nearly always 0."""
+    return zlib.compress(counts.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def profiles(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, print_a, print_b, parity), and rows (part, counts) with each task's column counts."""
 
@@ -77,7 +87,7 @@ def profiles(docs: DataFrame, size: int) -> DataFrame:
             none = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), *map(pa.array, prints), parity_maps(sets), *none], names)
         for part in np.unique(np.flatnonzero(total) // PART_SLOTS).tolist():
-            counts = zlib.compress(total[part * PART_SLOTS : (part + 1) * PART_SLOTS].astype("<i4").tobytes(), 1)
+            counts = packed_counts(total[part * PART_SLOTS : (part + 1) * PART_SLOTS])
             row = [*[pa.nulls(1, pa.int64())] * 4, pa.nulls(1, pa.list_(pa.int64())), pa.array([part], pa.int32()), pa.array([counts], pa.binary())]
             yield pa.RecordBatch.from_arrays(row, names)
 
@@ -92,7 +102,7 @@ def column_counts(counts: DataFrame) -> np.ndarray:
         total = np.zeros(PART_SLOTS, np.int64)
         for batch in rows:
             for counts in batch["counts"].to_pylist():
-                total += np.frombuffer(zlib.decompress(counts), "<i4")
+                total += unpacked_counts(counts)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
     total = np.zeros(1 << SLOT_BITS, np.int64)
@@ -102,7 +112,11 @@ def column_counts(counts: DataFrame) -> np.ndarray:
 
 
 def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, usual, columns): the rarest columns of each document, and how common its columns are on average.
+    """(doc_id, n, usual, columns): the rarest columns of each document, and how common its columns are on average, in thousandths.
+
+    These are by far the most rows that are shuffled, so they are kept short.
+    A column is named by the first 48 bits of its hash: should two share a
+    name, the pairs this adds are discarded when they are counted.
 
     Each column comes with the ``part`` of it that the document is in: 0 for a
     column that stays in one piece, else from 1. A part has about ``BLOCK``
@@ -119,18 +133,18 @@ def head_columns(docs: DataFrame, size: int, percent: int, common: np.ndarray) -
                 least = -(-percent * len(s) // 100)
                 counts = shared.value[(s >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
                 order = np.argsort(counts, kind="stable")
-                usual.append(float(np.log1p(counts).mean()) if len(s) else 0.0)
+                usual.append(round(1000 * float(np.log1p(counts).mean())) if len(s) else 0)
                 head = order[: len(s) - least + 1 + len(s) // K_PART] if len(s) else order
-                columns.append(s[head])
+                columns.append(s[head] & NAME)
                 splits = 1 << np.ceil(np.log2(np.maximum(counts[head] / whole, 1))).astype(np.int64)
                 parts.append(np.where(splits > 1, 1 + (at >> 32) % splits, 0))
                 n.append(len(s))
             ends = np.cumsum([0, *map(len, columns)])
             placed = pa.StructArray.from_arrays([pa.array(np.concatenate(columns).view(np.int64)), pa.array(np.concatenate(parts), pa.int32())], ["column", "part"])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), placed)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(usual, pa.float32()), lists], ["doc_id", "n", "usual", "columns"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(usual, pa.int32()), lists], ["doc_id", "n", "usual", "columns"])
 
-    return docs.mapInArrow(heads, "doc_id long, n long, usual float, columns array<struct<column: long, part: int>>")
+    return docs.mapInArrow(heads, "doc_id long, n long, usual int, columns array<struct<column: long, part: int>>")
 
 
 def equal_sets(sizes: DataFrame) -> DataFrame:
@@ -149,14 +163,18 @@ def equal_sets(sizes: DataFrame) -> DataFrame:
 
 def star_pairs(columns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(column, doc_id, n) of columns that may have several documents, and (doc_id, n, first, first_n) pairs, one per column they share."""
-    group = "partition by column, part"  # of equally common documents the smallest doc_id leads, which of copies is the one kept
-    marked = columns.select(
-        "*", F.expr(f"max(struct(usual, ~doc_id as back, n)) over ({group})").alias("f"), F.expr(f"min(doc_id) over ({group}) < max(doc_id) over ({group})").alias("met")
-    )
-    shared = written(marked.where("met or part > 0").select("column", "part", "doc_id", "n", "f"), "heads")
-    firsts = shared.where("part > 0 and doc_id = ~f.back").select("column", "doc_id", "n", F.expr("max(f) over (partition by column)").alias("f"))
-    pairs = shared.select("doc_id", "n", "f").unionByName(firsts.select("doc_id", "n", "f")).where("doc_id <> ~f.back")
-    return shared.select("column", "doc_id", "n"), pairs.select("doc_id", "n", F.expr("~f.back").alias("first"), F.col("f.n").alias("first_n"))
+    # of equally common documents the smallest doc_id leads, which of copies is the one kept
+    leading = [F.desc("usual"), F.asc("doc_id"), F.desc("n")]
+    everyone = Window.unboundedPreceding, Window.unboundedFollowing
+    group = Window.partitionBy("column", "part").orderBy(*leading).rowsBetween(*everyone)
+    whole = Window.partitionBy("column").orderBy(*leading).rowsBetween(*everyone)
+    # only plain columns in the windows: what they compute from others would be shuffled as well
+    first = lambda w: [F.first("doc_id").over(w).alias("first"), F.first("n").over(w).alias("first_n")]
+    marked = columns.select("*", *first(group), (F.min("doc_id").over(group) < F.max("doc_id").over(group)).alias("met"))
+    shared = written(marked.where("met or part > 0").drop("met"), "heads")
+    firsts = shared.where("part > 0 and doc_id = first").select("doc_id", "n", *first(whole))
+    pairs = shared.select("doc_id", "n", "first", "first_n").unionByName(firsts).where("doc_id <> first")
+    return shared.select("column", "doc_id", "n"), pairs
 
 
 def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -232,9 +250,10 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
 
     groups = connected_components(links.unionByName(equal.where("doc_id > first"))).withColumnRenamed("node", "doc_id")
     labelled = shared.join(done, "doc_id", "left_anti").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("column").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("column")
+    column = Window.partitionBy("column")
+    mixed = labelled.withColumn("mixed", F.min("component").over(column) < F.max("component").over(column)).where("mixed")
     parity = sizes.select("doc_id", F.col("n_shingles").alias("n"), "parity")
-    open_ = written(labelled.join(mixed, "column").join(parity, ["doc_id", "n"]).select("column", "doc_id", "n", "component", "parity"), "open")
+    open_ = written(mixed.join(parity, ["doc_id", "n"]).select("column", "doc_id", "n", "component", "parity"), "open")
     a, b = open_.alias("a"), open_.alias("b")
     apart = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(BITS // 64))
     rest = (

@@ -108,6 +108,29 @@ def test_ngram_links_of_all_texts_under_one_id(spark):
     assert {r.doc_id: r.component_id for r in ngram_join.ngram_components(df).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_ngram_columns_are_shuffled_as_plain_short_rows(spark, texts, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return df
+
+    monkeypatch.setattr(ngram_join, "written", noted)
+    rows = spark.createDataFrame([(1, 0, 5, 9, 7), (1, 0, 6, 9, 8), (2, 0, 5, 9, 7)], "column long, part int, doc_id long, n long, usual int")
+    shared, pairs = ngram_join.star_pairs(rows)
+    assert sorted(map(tuple, shared.collect())) == [(1, 5, 9), (1, 6, 9)]
+    assert list(map(tuple, pairs.collect())) == [(5, 9, 6, 9)]
+    assert "Exchange" in plans["heads"] and "struct(" not in plans["heads"]
+
+
+def test_ngram_counts_take_little_room():
+    counts = np.random.default_rng(3).poisson(0.5, 1 << 16)
+    counts[7] = (1 << 31) - 1
+    packed = ngram_join.packed_counts(counts)
+    assert ngram_join.unpacked_counts(packed).tolist() == counts.tolist()
+    assert len(packed) < 0.7 * len(zlib.compress(counts.astype("<i4").tobytes(), 1))
+
+
 def test_packing_is_whole_and_tight(spark):
     rnd = random.Random(2)
     rows = [(i, " ".join("ab"[rnd.random() < 0.5] for _ in range(rnd.randint(0, 90))), None) for i in range(400)] + [(7, None, None), (None, "a b", None)]
